@@ -9,6 +9,7 @@ fields a view reads.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,10 +91,11 @@ def _row(**values: Column) -> list[Column]:
     return out
 
 
-def encode_customers(customers: DataFrame) -> DataFrame:
-    """CUSTOMER rows from ``(customerId, name, email, date)``."""
+def encode_customers(customers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """CUSTOMER rows from ``(customerId, name, email, date)``; ``carry`` columns kept in front."""
     pk = F.concat(F.lit("CUSTOMER#"), F.col("customerId"))
     return customers.select(
+        *carry,
         *_row(
             PK=pk,
             SK=pk,
@@ -106,9 +108,10 @@ def encode_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def encode_orders(orders: DataFrame) -> DataFrame:
-    """ORDER rows from ``(orderId, customerId, date)``."""
+def encode_orders(orders: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """ORDER rows from ``(orderId, customerId, date)``; ``carry`` columns kept in front."""
     return orders.select(
+        *carry,
         *_row(
             PK=F.concat(F.lit("CUSTOMER#"), F.col("customerId")),
             SK=F.concat(F.lit("ORDER#"), F.col("orderId")),
@@ -120,9 +123,10 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-def encode_order_items(lines: DataFrame) -> DataFrame:
+def encode_order_items(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """ORDER_ITEM rows from ``(orderId, itemId, itemName, price, quantity, date)``."""
     return lines.select(
+        *carry,
         *_row(
             PK=F.concat(F.lit("ORDER#"), F.col("orderId")),
             SK=F.concat(F.lit("ORDER_ITEM#"), F.col("itemId")),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 from decimal import Decimal
 
@@ -43,6 +44,11 @@ def canon(v):
         return ("t", v.replace(tzinfo=None).isoformat())
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
+    if isinstance(v, str) and v[:1] in "{[" and v[-1:] in "}]":
+        try:
+            return ("j", canon(json.loads(v, parse_float=Decimal)))
+        except ValueError:
+            pass
     return ("s", str(v))
 
 
