@@ -40,25 +40,27 @@ def _kind(kind: str) -> Column:
     return F.col("ENTITY_TYPE") == F.lit(kind)
 
 
-def customer_view(rows: DataFrame) -> DataFrame:
-    """``(customer_id, name, email)`` of the CUSTOMER rows."""
+def customer_view(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(customer_id, name, email)`` of the CUSTOMER rows; ``by`` columns kept in front."""
     return rows.where(_kind(CUSTOMER)).select(
-        F.col("customerId").alias("customer_id"), F.col("name"), F.col("email")
+        *by, F.col("customerId").alias("customer_id"), F.col("name"), F.col("email")
     )
 
 
-def order_view(rows: DataFrame) -> DataFrame:
-    """``(order_id, customer_id, order_date)`` of the ORDER rows."""
+def order_view(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``(order_id, customer_id, order_date)`` of the ORDER rows; ``by`` columns kept in front."""
     return rows.where(_kind(ORDER)).select(
+        *by,
         F.col("orderId").alias("order_id"),
         F.col("customerId").alias("customer_id"),
         parse_order_date("date").alias("order_date"),
     )
 
 
-def order_item_view(rows: DataFrame) -> DataFrame:
+def order_item_view(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(order_id, item_id, item_name, price, quantity)`` of the ORDER_ITEM rows."""
     return rows.where(_kind(ORDER_ITEM)).select(
+        *by,
         F.col("orderId").alias("order_id"),
         F.col("itemId").alias("item_id"),
         F.col("itemName").alias("item_name"),

@@ -14,6 +14,7 @@ of hot customers (a guest account holding many orders).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +33,16 @@ TOTAL_TYPE = "decimal(31,2)"
 # -- joins -------------------------------------------------------------------
 
 
-def join_order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def join_order_lines(orders: DataFrame, lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Inner equi-join on ``order_id``: orders without lines and orphan lines drop."""
-    return orders.join(lines, "order_id", "inner")
+    return orders.join(lines, [*by, "order_id"], "inner")
 
 
-def join_order_customer(order_lines: DataFrame, customers: DataFrame) -> DataFrame:
+def join_order_customer(
+    order_lines: DataFrame, customers: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
     """Inner equi-join on ``customer_id``: orders without a customer row drop."""
-    return order_lines.join(customers, "customer_id", "inner")
+    return order_lines.join(customers, [*by, "customer_id"], "inner")
 
 
 def exclude_old_image_rows(
@@ -61,9 +64,9 @@ def distinct_entity_rows(view: DataFrame) -> DataFrame:
     return view.distinct()
 
 
-def sum_by_day(order_lines: DataFrame) -> DataFrame:
+def sum_by_day(order_lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(order_date, total)``: sum of price × quantity per order date."""
-    return order_lines.groupBy("order_date").agg(
+    return order_lines.groupBy(*by, "order_date").agg(
         F.sum(line_amount()).cast(TOTAL_TYPE).alias("total")
     )
 
@@ -106,9 +109,15 @@ def top_k_by_total(groups: DataFrame, k: int = 1) -> DataFrame:
 # -- views shared by both modes ------------------------------------------------
 
 
-def report_views(rows: DataFrame, distinct: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+def report_views(
+    rows: DataFrame, distinct: bool, by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Customer, order and line views; distinct per view for change-based reports."""
-    customers, orders, lines = customer_view(rows), order_view(rows), order_item_view(rows)
+    customers, orders, lines = (
+        customer_view(rows, by),
+        order_view(rows, by),
+        order_item_view(rows, by),
+    )
     if distinct:
         customers, orders, lines = (
             distinct_entity_rows(customers),
@@ -119,46 +128,61 @@ def report_views(rows: DataFrame, distinct: bool) -> tuple[DataFrame, DataFrame,
 
 
 def daily_earnings(
-    rows: DataFrame, day: _dt.date | str | None = None, distinct: bool = False
+    rows: DataFrame,
+    day: _dt.date | str | None = None,
+    distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """``(order_date, total)`` for ``day``, or for every day when None.
 
     Pairs of an order dated that day and a line with equal orderId count; the
-    line's own date and the customers play no part.
+    line's own date and the customers play no part.  ``by`` columns (such as an
+    export id) split the input into independent tables.
     """
-    _, orders, lines = report_views(rows, distinct)
+    _, orders, lines = report_views(rows, distinct, by)
     orders = orders_on_day(orders, day)
-    return sum_by_day(join_order_lines(orders.select("order_id", "order_date"), lines))
+    return sum_by_day(
+        join_order_lines(orders.select(*by, "order_id", "order_date"), lines, by), by
+    )
 
 
 def order_contributions(
-    rows: DataFrame, day: _dt.date | str | None = None, distinct: bool = False
+    rows: DataFrame,
+    day: _dt.date | str | None = None,
+    distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Triples of an order, one of its lines and its customer row."""
-    customers, orders, lines = report_views(rows, distinct)
+    customers, orders, lines = report_views(rows, distinct, by)
     orders = orders_on_day(orders, day)
     return join_order_customer(
-        join_order_lines(orders, lines),
-        customers.select("customer_id", F.col("name").alias("customer_name")),
+        join_order_lines(orders, lines, by),
+        customers.select(*by, "customer_id", F.col("name").alias("customer_name")),
+        by,
     )
 
 
-def order_groups(contributions: DataFrame) -> DataFrame:
+def order_groups(contributions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per (day, order, customer, name): total and the sorted list of lines."""
-    return contributions.groupBy("order_date", "order_id", "customer_id", "customer_name").agg(
+    return contributions.groupBy(*by, "order_date", "order_id", "customer_id", "customer_name").agg(
         F.sum(line_amount()).cast(TOTAL_TYPE).alias("total"),
         F.sort_array(F.collect_list(line_struct())).alias("items"),
     )
 
 
 def top_order(
-    rows: DataFrame, day: _dt.date | str | None = None, distinct: bool = False
+    rows: DataFrame,
+    day: _dt.date | str | None = None,
+    distinct: bool = False,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The day's most expensive order with its customer and lines, at most one row."""
-    groups = order_groups(order_contributions(rows, day, distinct))
-    best = groups.agg(F.min_by(F.struct(*groups.columns), top_rank_key()).alias("top"))
+    """The day's most expensive order with its customer and lines, at most one row per ``by``."""
+    groups = order_groups(order_contributions(rows, day, distinct, by), by)
+    best = groups.groupBy(*by).agg(
+        F.min_by(F.struct(*groups.columns), top_rank_key()).alias("top")
+    )
     return best.where(F.col("top").isNotNull()).select(
-        "top.order_id", "top.customer_id", "top.customer_name", "top.total", "top.items"
+        *by, "top.order_id", "top.customer_id", "top.customer_name", "top.total", "top.items"
     )
 
 
@@ -182,8 +206,10 @@ def top_order_per_day(rows: DataFrame, distinct: bool = False) -> DataFrame:
     )
 
 
-def item_count(items: DataFrame, id_col: str = "itemId") -> DataFrame:
+def item_count(items: DataFrame, id_col: str = "itemId", by: Sequence[str] = ()) -> DataFrame:
     """Catalog entries with a non-NULL id; entries, not units in stock."""
+    if by:
+        return items.groupBy(*by).agg(F.count(F.col(id_col)).alias("total_items"))
     return count_non_null(items, id_col)
 
 

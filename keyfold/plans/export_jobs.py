@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.sources import exports
+from keyfold.operators import changes, history
+from keyfold.schemas import CUSTOMER_ORDER
+from keyfold.sources import export_files, exports
 from keyfold.sources.tables import load
 
 
@@ -47,3 +52,59 @@ def ingest_incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = _lines(spark, tables_dir)
     markers = exports.discover_exports(_objects(spark, tables_dir)).where(F.col("known"))
     return exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
+
+
+def export_id_for(ts_col: str, table: str) -> F.Column:
+    """A deterministic export id ``<14-digit epoch ms>-<8 hex>`` for a run clock."""
+    millis = F.unix_millis(F.col(ts_col).cast("timestamp"))
+    digest = F.substring(F.sha2(F.concat_ws("|", F.lit(table), F.col(ts_col).cast("string")), 256), 1, 8)
+    return F.concat(F.lpad(millis.cast("string"), 14, "0"), F.lit("-"), digest)
+
+
+def daily_export_full(
+    spark: SparkSession,
+    tables_dir: str,
+    at=None,
+    export_id: str | None = None,
+    out_root: str | None = None,
+) -> DataFrame:
+    """CustomerOrder as it stood at ``at`` (the whole log when None), as exported rows.
+
+    With ``out_root`` the rows are also written as a full export with its
+    marker; an existing export is never overwritten.
+    """
+    rows = changes.state_as_of(load(spark, tables_dir, "order_log"), list(CUSTOMER_ORDER.keys), at)
+    if out_root is not None:
+        export_id = export_id or f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+        export_files.write_full_export(
+            rows, out_root, CUSTOMER_ORDER.name, export_id, [f.name for f in CUSTOMER_ORDER.row.fields]
+        )
+    return rows
+
+
+def daily_export_incremental(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None
+) -> DataFrame:
+    """Netted change records of every valid incremental CustomerOrder run.
+
+    With ``out_root`` all runs' records are appended to the shared data folder
+    in one job and each run's marker is written after its files.
+    """
+    runs = load(spark, tables_dir, "export_runs")
+    records = history.incremental_export_records(
+        load(spark, tables_dir, "order_log"), runs, list(CUSTOMER_ORDER.keys)
+    )
+    out = records.select("run_ts", "window_start", "PK", "SK", "OldImage", "NewImage")
+    if out_root is not None:
+        export_files.write_incremental_exports(
+            out.withColumn("export_id", export_id_for("run_ts", CUSTOMER_ORDER.name)),
+            out_root,
+            CUSTOMER_ORDER.name,
+            list(CUSTOMER_ORDER.keys),
+        )
+    return out
+
+
+def rejected_export_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incremental runs whose window is empty or longer than 24 hours."""
+    return history.export_windows(load(spark, tables_dir, "export_runs")).where(~F.col("valid"))
