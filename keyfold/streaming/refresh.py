@@ -134,16 +134,13 @@ def refresh_full(
         files = full_files.join(
             markers.select("bucket", "table_name", "export_id"), ["bucket", "table_name", "export_id"], "left_semi"
         ).select("bucket", "key")
-        decoded = exports.decode_full_export(lines.join(files, ["bucket", "key"], "left_semi"))
+        decoded = exports.decode_full_export(lines.join(files, ["bucket", "key"], "left_semi")).persist()
         exports.store_decoded(decoded, f"{root}/tables", ["table_name", "bucket", "export_id"])
-        rows = spark.read.parquet(f"{root}/tables/rows").join(
-            markers.select("bucket", "table_name", "export_id"),
-            ["bucket", "table_name", "export_id"],
-            "left_semi",
-        )
-        out = snapshot_reports(rows, markers, day)
-        out.write.mode("overwrite").partitionBy("bucket", "export_id").parquet(f"{root}/reports")
-        write_json_lines(_json_by_export(out), f"{root}/reports_json", ["export_id"])
+        rows = decoded.where(~F.col("rejected"))
+        out = snapshot_reports(rows, markers, day).persist()
+        _write_reports(out, root, batch_id)
+        out.unpersist()
+        decoded.unpersist()
         markers.write.mode("append").parquet(f"{root}/markers")
         repoint_views(spark, root)
         markers.unpersist()
@@ -158,9 +155,17 @@ def refresh_full(
     q.awaitTermination()
 
 
-def _json_by_export(out: DataFrame) -> DataFrame:
-    """Report rows as sink JSON objects, kept with their export id for the folder name."""
-    return report_json(out, keep=["export_id"])
+def _write_reports(out: DataFrame, root: str, batch_id: int) -> None:
+    """Report rows of one micro-batch, then the same rows as JSON objects in folders
+    named by export id.
+
+    ``out`` should be persisted: both writes read it, and the reports run once.
+    A replayed batch has the same id and markers, so it overwrites exactly its
+    own output.
+    """
+    out.write.mode("overwrite").parquet(f"{root}/reports/batch={batch_id}")
+    rendered = report_json(out.select(*REPORT_COLUMNS), keep=["export_id"])
+    write_json_lines(rendered.hint("rebalance", "export_id"), f"{root}/reports_json", ["export_id"])
 
 
 def view_name(table: str, bucket: str) -> str:
@@ -316,15 +321,15 @@ def refresh_incremental(
             lines.join(files.select("bucket", "key"), ["bucket", "key"], "left_semi")
         )
         decoded = decoded.join(files, ["bucket", "key"]).where(~F.col("rejected"))
-        decoded.drop("rejected").write.mode("overwrite").partitionBy("table_name", "bucket", "rank").parquet(
-            f"{root}/changes"
-        )
+        decoded.drop("rejected").hint("rebalance", "table_name", "bucket", "rank").write.mode(
+            "overwrite"
+        ).partitionBy("table_name", "bucket", "rank").parquet(f"{root}/changes")
         records = spark.read.parquet(f"{root}/changes").join(
             horizon, ["bucket", "table_name"]
         ).where(F.col("rank") <= F.col("upto"))
-        out = incremental_reports(records, batch_markers, day)
-        out.write.mode("overwrite").partitionBy("bucket", "export_id").parquet(f"{root}/reports")
-        write_json_lines(_json_by_export(out), f"{root}/reports_json", ["export_id"])
+        out = incremental_reports(records, batch_markers, day).persist()
+        _write_reports(out, root, batch_id)
+        out.unpersist()
         batch_markers.unpersist()
 
     q = (
