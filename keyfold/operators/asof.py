@@ -93,3 +93,49 @@ def asof_last(
     return joined.select(
         *[F.col(f"_left.{c}").alias(c) for c in left_cols], found.getField("v").alias(out)
     )
+
+
+def neighbours(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    order: Sequence[str],
+    value: Column,
+) -> DataFrame:
+    """``df`` with the ``value`` of the previous and the next row of the same key.
+
+    Rows are ordered by ``(ts, *order)``.  Adds ``prev_value``, ``next_value``
+    and ``has_prev`` / ``has_next`` (a neighbour may exist with a NULL value).
+    As in :func:`asof_last`, a key's rows are windowed per (key, UTC day) and
+    the neighbours across day boundaries come from per-day first and last rows,
+    so no task ever holds a hot key's whole history.
+    """
+    ordering = [F.col(ts), *[F.col(c) for c in order]]
+    staged = df.withColumn("_b", F.col(ts).cast("date")).withColumn("_v", value)
+    in_day = Window.partitionBy(key, "_b").orderBy(*ordering)
+    local = (
+        staged.withColumn("_prev_in_day", F.lag(F.struct(F.col("_v").alias("v"))).over(in_day))
+        .withColumn("_next_in_day", F.lead(F.struct(F.col("_v").alias("v"))).over(in_day))
+    )
+    rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(ordering)])
+    days = staged.groupBy(key, "_b").agg(
+        F.min_by(F.struct(F.col("_v").alias("v")), rank).alias("_first"),
+        F.max_by(F.struct(F.col("_v").alias("v")), rank).alias("_last"),
+    )
+    across = Window.partitionBy(key).orderBy("_b")
+    edges = days.select(
+        key,
+        "_b",
+        F.lag("_last").over(across).alias("_prev_day_last"),
+        F.lead("_first").over(across).alias("_next_day_first"),
+    )
+    joined = local.join(edges, [key, "_b"])
+    prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_last"))
+    nxt = F.coalesce(F.col("_next_in_day"), F.col("_next_day_first"))
+    return joined.select(
+        *df.columns,
+        prev.getField("v").alias("prev_value"),
+        nxt.getField("v").alias("next_value"),
+        prev.isNotNull().alias("has_prev"),
+        nxt.isNotNull().alias("has_next"),
+    )

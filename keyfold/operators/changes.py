@@ -17,10 +17,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions.dates import as_instant
+from keyfold.operators.asof import neighbours
 from keyfold.schemas import ITEM_ROW
 
 VERSION = "_version"
@@ -197,18 +198,16 @@ def capture_item_changes(writes: DataFrame) -> DataFrame:
 
     Before an item's first write it is absent if that write is a PUT, otherwise
     present with only its id.  The old image of any later write is the new
-    image its predecessor left (NULL after a delete), so one ``lag`` per item
-    gives it.  A DELETE of an absent item yields no record.
+    image its predecessor left (NULL after a delete), so the previous write's
+    new image gives it.  A DELETE of an absent item yields no record.  The
+    predecessor lookup is skew-tolerant (see :func:`keyfold.operators.asof.neighbours`).
     """
     once = dedupe_changes(writes)
     new_image = F.when(F.col("op") == F.lit("DELETE"), F.lit(None).cast(ITEM_ROW)).otherwise(
         item_image()
     )
-    by_item = Window.partitionBy("item_id").orderBy("write_ts", "seq")
     staged = once.select("item_id", "write_ts", "seq", "op", new_image.alias("NewImage"))
-    with_prev = staged.withColumn("_prev", F.lag("NewImage").over(by_item)).withColumn(
-        "_first", F.row_number().over(by_item) == 1
-    )
+    with_prev = neighbours(staged, "item_id", "write_ts", ["seq"], F.col("NewImage"))
     id_only = F.struct(
         F.col("item_id").alias("itemId"),
         F.lit(None).cast("string").alias("category"),
@@ -216,7 +215,7 @@ def capture_item_changes(writes: DataFrame) -> DataFrame:
         F.lit(None).cast("decimal(10,2)").alias("price"),
     )
     old_image = (
-        F.when(~F.col("_first"), F.col("_prev"))
+        F.when(F.col("has_prev"), F.col("prev_value"))
         .when(F.col("op") == F.lit("PUT"), F.lit(None).cast(ITEM_ROW))
         .otherwise(id_only)
     )
@@ -234,14 +233,17 @@ def validity_intervals(
     """Versions as intervals: each record with a NewImage starts one.
 
     ``valid_to`` is the write time of the key's next record (NULL if none); a
-    delete ends the version before it and starts none.
+    delete ends the version before it and starts none.  The next record is
+    found per (key, day) with day-boundary hand-over, so a hot key's history
+    is never sorted in one task.
     """
-    by_key = Window.partitionBy(*keys).orderBy("write_ts", "seq")
-    nxt = records.withColumn("valid_to", F.lead("write_ts").over(by_key))
+    key = keys[0] if len(keys) == 1 else "_key"
+    staged = records if len(keys) == 1 else records.withColumn("_key", F.struct(*keys))
+    nxt = neighbours(staged, key, "write_ts", ["seq"], F.col("write_ts"))
     return nxt.where(F.col("NewImage").isNotNull()).select(
         *keys,
         "seq",
         *value_cols,
         F.col("write_ts").alias("valid_from"),
-        "valid_to",
+        F.col("next_value").alias("valid_to"),
     )
