@@ -18,6 +18,7 @@ from keyfold.operators.asof import asof_last
 from keyfold.operators.entities import snapshot_rows
 from keyfold.schemas import ORDER_ITEM
 from keyfold.sources.tables import load
+from keyfold.streaming import versions
 
 # Default window of the net-change job.
 NET_WINDOW = (_dt.datetime(2025, 11, 10), _dt.datetime(2025, 11, 20))
@@ -34,9 +35,15 @@ def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.capture_item_changes(_writes(spark, tables_dir))
 
 
-def apply_item_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Item table after every write request."""
-    return changes.apply_item_writes(_writes(spark, tables_dir))
+def apply_item_writes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The Item table after every write request.
+
+    With ``out_root`` the table is written as a new version, made visible in one step.
+    """
+    table = changes.apply_item_writes(_writes(spark, tables_dir))
+    if out_root is not None:
+        versions.publish_next(table, out_root)
+    return table
 
 
 def live_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,12 +101,20 @@ def merge_changes_into(snapshot_items: DataFrame, records: DataFrame) -> DataFra
     return kept.select(*upserts.columns).unionByName(upserts)
 
 
-def merge_item_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The item snapshot with every item's changes merged in."""
+def merge_item_changes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The item snapshot with every item's changes merged in.
+
+    Merging is idempotent (the last record per item decides), so merging the
+    same batch again changes nothing.  With ``out_root`` the merged table is
+    written as a new version, made visible in one step.
+    """
     items = snapshot_rows(load(spark, tables_dir, "item_snapshot")).where(
         F.col("itemId").isNotNull()
     )
-    return merge_changes_into(items, capture_changes(spark, tables_dir))
+    merged = merge_changes_into(items, capture_changes(spark, tables_dir))
+    if out_root is not None:
+        versions.publish_next(merged, out_root)
+    return merged
 
 
 def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

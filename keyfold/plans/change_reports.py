@@ -19,6 +19,7 @@ from keyfold.operators import changes, history, reports
 from keyfold.operators.entities import new_images, snapshot_rows
 from keyfold.schemas import CUSTOMER_ORDER, ORDER_ITEM
 from keyfold.sources.tables import load
+from keyfold.streaming import versions
 
 # Day the daily reports cover when the caller names none.
 REPORT_DAY = _dt.date(2025, 11, 20)
@@ -113,9 +114,18 @@ def reconcile_snapshot_with_log(spark: SparkSession, tables_dir: str) -> DataFra
     ).where(F.col("status").isNotNull())
 
 
-def compact_change_log(spark: SparkSession, tables_dir: str, cutoff=COMPACT_CUTOFF) -> DataFrame:
-    """The log with each key's history up to the cut-off folded into one record."""
-    return changes.compact_change_log(_log(spark, tables_dir), KEYS, cutoff)
+def compact_change_log(
+    spark: SparkSession, tables_dir: str, cutoff=COMPACT_CUTOFF, out_root: str | None = None
+) -> DataFrame:
+    """The log with each key's history up to the cut-off folded into one record.
+
+    With ``out_root`` the compacted log is written as a new version; the old
+    log stays readable until the new version is complete.
+    """
+    compacted = changes.compact_change_log(_log(spark, tables_dir), KEYS, cutoff)
+    if out_root is not None:
+        versions.publish_next(compacted, out_root)
+    return compacted
 
 
 def change_kind() -> F.Column:

@@ -22,9 +22,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "export_lines")
 
 
-def discover_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Completed exports found from their marker objects."""
-    return exports.discover_exports(_objects(spark, tables_dir))
+def discover_exports(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Completed exports found from their marker objects.
+
+    In strict mode the whole listing is refused, before anything changes, when
+    a marker names an unknown table.
+    """
+    found = exports.discover_exports(_objects(spark, tables_dir))
+    return exports.validate_markers(found) if strict else found
 
 
 def latest_full_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,16 +47,37 @@ def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.validate_manifests(_objects(spark, tables_dir), _lines(spark, tables_dir))
 
 
-def ingest_full_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded rows of every full-export data line, rejected lines flagged."""
-    return exports.decode_full_export(_lines(spark, tables_dir))
+def ingest_full_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Decoded rows of every full-export data line, rejected lines flagged.
+
+    With ``out_root`` valid rows are stored as a table per source table and
+    export id, and rejected lines go to a quarantine with their location.
+    """
+    decoded = exports.decode_full_export(_lines(spark, tables_dir))
+    if out_root is not None:
+        staged = decoded.persist()
+        exports.store_decoded(staged, out_root, ["table_name", "export_id"])
+        staged.unpersist()
+    return decoded
+
 
+def ingest_incremental_export(
+    spark: SparkSession, tables_dir: str, out_root: str | None = None
+) -> DataFrame:
+    """Decoded change records of the shared incremental folders, rejected lines flagged.
 
-def ingest_incremental_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded change records of the shared incremental folders, rejected lines flagged."""
+    With ``out_root`` the records are stored in the change table partitioned
+    by table and data file (a rerun over the same files replaces, never
+    duplicates, their rows), with rejected lines in a quarantine.
+    """
     lines = _lines(spark, tables_dir)
     markers = exports.discover_exports(_objects(spark, tables_dir)).where(F.col("known"))
-    return exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
+    decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
+    if out_root is not None:
+        staged = decoded.withColumn("data_file", F.regexp_extract("key", r"([^/]+)$", 1)).persist()
+        exports.store_decoded(staged, out_root, ["table_name", "data_file"])
+        staged.unpersist()
+    return decoded
 
 
 def export_id_for(ts_col: str, table: str) -> F.Column:

@@ -99,9 +99,16 @@ def orders_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.orders_without_customer(_rows(spark, tables_dir))
 
 
-def split_single_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The single-table snapshot as typed customer, order and line rows."""
-    return analytics.split_single_table(_rows(spark, tables_dir))
+def split_single_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The single-table snapshot as typed customer, order and line rows.
+
+    With ``out_root`` they are also written as the tables customers, orders and
+    order_lines.
+    """
+    split = analytics.split_single_table(_rows(spark, tables_dir))
+    if out_root is not None:
+        analytics.write_relational_tables(split, out_root)
+    return split
 
 
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
