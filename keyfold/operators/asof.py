@@ -139,3 +139,29 @@ def neighbours(
         prev.isNotNull().alias("has_prev"),
         nxt.isNotNull().alias("has_next"),
     )
+
+
+def running_max_before(
+    df: DataFrame, key: str, position: Column, bucket: Column, value: str, out: str
+) -> DataFrame:
+    """``df`` with ``out``: the greatest ``value`` among rows of the same key at an
+    earlier ``position``; NULL for a key's first row.
+
+    ``bucket`` must increase with ``position`` (for example the file and a
+    range of row numbers).  Inside a (key, bucket) a running window gives the
+    maximum so far; the maxima of earlier buckets come from one row per
+    (key, bucket), so a hot key is spread over all of its buckets.
+    """
+    staged = df.withColumn("_pos", position).withColumn("_bkt", bucket)
+    in_bucket = Window.partitionBy(key, "_bkt").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = staged.withColumn("_local_max", F.max(value).over(in_bucket))
+    per_bucket = staged.groupBy(key, "_bkt").agg(F.max(value).alias("_bucket_max"))
+    earlier = Window.partitionBy(key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(key, "_bkt", F.max("_bucket_max").over(earlier).alias("_carry"))
+    joined = local.join(carried, [key, "_bkt"])
+    return joined.select(
+        *df.columns,
+        F.greatest(F.col("_local_max"), F.col("_carry")).alias(out),
+    )

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.dates import as_date, as_instant, day_of
 from keyfold.operators import changes, history, reports
+from keyfold.operators.asof import running_max_before
 from keyfold.operators.entities import new_images, snapshot_rows
 from keyfold.schemas import CUSTOMER_ORDER, ORDER_ITEM
 from keyfold.sources.tables import load
@@ -30,6 +31,8 @@ AS_OF_DAY = _dt.date(2025, 11, 14)
 COMPACT_CUTOFF = _dt.datetime(2025, 11, 1, 0, 0, 0)
 # How much newer an already stored change must be for a record to count as late.
 LATE_AFTER = _dt.timedelta(hours=1)
+# Rows per storage bucket when scanning a key's history in storage order.
+LATE_BUCKET_ROWS = 1 << 20
 
 KEYS = list(CUSTOMER_ORDER.keys)
 
@@ -168,33 +171,40 @@ def duplicate_change_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_change_records(spark: SparkSession, tables_dir: str, late_after=LATE_AFTER) -> DataFrame:
     """Change records stored after a change of the same key at least ``late_after`` newer.
 
-    Storage position is the order rows were appended; per key, the newest
-    write time stored before a record is a running maximum over that order.
-    A late record is one a consumer applying the log in arrival order would
-    receive after it had already applied a newer version of the key.
+    Storage order is the order rows were appended: file modification time, file
+    and row index inside the file (Parquet's exact row position).  For each
+    record, the newest write time stored before it for its key is a running
+    maximum over that order.  A late record is one a consumer applying the log
+    in arrival order receives after it has already applied a newer version of
+    the key.  Each change (seq) is reported once.
     """
-    log = _log(spark, tables_dir).withColumn("stored_at", F.monotonically_increasing_id())
-    before = Window.partitionBy(*KEYS).orderBy("stored_at").rowsBetween(
-        Window.unboundedPreceding, -1
+    log = _log(spark, tables_dir).select(
+        "*",
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
     )
-    seen = log.withColumn("newest_stored_before", F.max("write_ts").over(before))
+    keyed = log.withColumn("_key", F.struct(*KEYS)).withColumn(
+        "_position", F.struct("_mtime", "_file", "_row")
+    )
+    position = F.col("_position")
+    bucket = F.struct("_mtime", "_file", F.floor(F.col("_row") / LATE_BUCKET_ROWS))
+    seen = running_max_before(keyed, "_key", position, bucket, "write_ts", "newest_stored_before")
     late = seen.where(
         F.col("newest_stored_before")
         >= F.col("write_ts") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     )
-    return late.dropDuplicates(["seq"]).select(
-        "seq",
+    micros = F.unix_micros(F.col("newest_stored_before").cast("timestamp")) - F.unix_micros(
+        F.col("write_ts").cast("timestamp")
+    )
+    record = F.struct(
         *KEYS,
         "write_ts",
         "newest_stored_before",
-        (
-            F.unix_micros(F.col("newest_stored_before").cast("timestamp"))
-            - F.unix_micros(F.col("write_ts").cast("timestamp"))
-        )
-        .cast("double")
-        .__truediv__(3_600_000_000)
-        .alias("hours_late"),
+        (micros.cast("double") / 3_600_000_000).alias("hours_late"),
     )
+    first_late = late.groupBy("seq").agg(F.min_by(record, F.col("_position")).alias("r"))
+    return first_late.select("seq", "r.*")
 
 
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
