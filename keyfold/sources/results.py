@@ -119,18 +119,22 @@ def decode_result_pages(pages: DataFrame, columns: DataFrame) -> DataFrame:
         & F.get(F.col("cells"), c["ordinal"] - 1).isNotNull()
         & (F.get(F.col("cells"), c["ordinal"] - 1) != ""),
     )
-    decoded = rows.select(
+    # The failure flag comes from a light projection of its own, so the JSON
+    # rendering below runs once per row.
+    failed = (
+        rows.where(bad_cell | F.coalesce(F.col("collide"), F.lit(False)))
+        .select("execution_id")
+        .distinct()
+        .withColumn("failed", F.lit(True))
+    )
+    decoded = rows.join(failed, "execution_id", "left").select(
         "execution_id",
         "page_no",
         "row_no",
+        F.coalesce(F.col("failed"), F.lit(False)).alias("failed"),
         F.concat(F.lit("{"), F.array_join(fragments, ","), F.lit("}")).alias("json"),
-        (bad_cell | F.coalesce(F.col("collide"), F.lit(False))).alias("bad"),
-    )
-    failed = decoded.where("bad").select("execution_id").distinct().withColumn("failed", F.lit(True))
-    out = decoded.join(failed, "execution_id", "left").withColumn(
-        "failed", F.coalesce(F.col("failed"), F.lit(False))
     )
-    return out.select(
+    return decoded.select(
         "execution_id",
         "page_no",
         "row_no",
