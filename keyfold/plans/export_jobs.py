@@ -67,15 +67,15 @@ def ingest_incremental_export(
     """Decoded change records of the shared incremental folders, rejected lines flagged.
 
     With ``out_root`` the records are stored in the change table partitioned
-    by table and data file (a rerun over the same files replaces, never
+    by table and export id (a rerun over the same files replaces, never
     duplicates, their rows), with rejected lines in a quarantine.
     """
     lines = _lines(spark, tables_dir)
     markers = exports.discover_exports(_objects(spark, tables_dir)).where(F.col("known"))
     decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
     if out_root is not None:
-        staged = decoded.withColumn("data_file", F.regexp_extract("key", r"([^/]+)$", 1)).persist()
-        exports.store_decoded(staged, out_root, ["table_name", "data_file"])
+        staged = decoded.persist()
+        exports.store_decoded(staged, out_root, ["table_name", "export_id"])
         staged.unpersist()
     return decoded
 

@@ -74,13 +74,19 @@ def replace_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ensure_change_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incremental change table, created only if absent, with new partitions visible."""
+    """The incremental change table, created only if absent, with new partitions visible.
+
+    Records are partitioned by table and by the export whose marker lists their
+    file, so each completed export adds (or, rerun, replaces) its own partition.
+    """
     lines = load(spark, tables_dir, "export_lines")
-    decoded = exports.decode_incremental_export(lines).where(~F.col("rejected")).drop("rejected")
+    markers = exports.discover_exports(load(spark, tables_dir, "export_objects")).where(F.col("known"))
+    decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
     root = work_path(spark, "change_tables")
-    staged = decoded.withColumn("data_file", F.regexp_extract("key", r"([^/]+)$", 1))
-    staged.write.partitionBy("table_name", "data_file").parquet(root)
-    return catalog.ensure_change_table(spark, "shop_changes", root, ["table_name", "data_file"])
+    decoded.where(~F.col("rejected")).drop("rejected").hint("rebalance", "table_name", "export_id").write.partitionBy(
+        "table_name", "export_id"
+    ).parquet(root)
+    return catalog.ensure_change_table(spark, "shop_changes", root, ["table_name", "export_id"])
 
 
 def export_full(spark: SparkSession, tables_dir: str) -> DataFrame:
