@@ -12,6 +12,7 @@ _MODULES = (
     "keyfold.plans.request_jobs",
     "keyfold.plans.result_jobs",
     "keyfold.streaming.jobs",
+    "keyfold.plans.operator_jobs",
 )
 
 
