@@ -1,0 +1,120 @@
+"""Merge-on-read result tables for streaming upserts.
+
+A streaming upsert job emits, per micro-batch, the keys whose newest version
+changed, with that version (the state store guarantees a key's emitted version
+never goes backwards, so late or repeated records never undo a newer one).
+Each batch appends exactly those rows under ``delta/batch=<id>`` and then
+writes a commit marker, so a batch costs work in proportion to its own size,
+not to the table's.  Readers take, per key, the row with the greatest version
+over the compacted base and the committed deltas after it; a batch is visible
+only once its marker exists, so readers never see half of one.  A replayed
+batch overwrites its own delta and marker with the same rows.
+
+:func:`compact` folds the deltas into a new base (live rows only) and records
+the last batch it covers; the older deltas stay readable until then.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyfold.sources.export_files import _fs, path_exists
+
+COMMITTED = "_committed"
+BASE_POINTER = "_BASE"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Append one batch's changed rows, then mark the batch committed."""
+    spark = df.sparkSession
+    df.write.mode("overwrite").parquet(f"{root}/delta/batch={batch_id}")
+    _write_text(spark, f"{root}/{COMMITTED}/{batch_id:012d}", "committed\n")
+
+
+def committed(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the committed batches."""
+    fs, p = _fs(spark, f"{root}/{COMMITTED}")
+    if not fs.exists(p):
+        return []
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(p) if s.getPath().getName().isdigit())
+
+
+def _base(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    text = _read_text(spark, f"{root}/{BASE_POINTER}")
+    if not text:
+        return -1, None
+    covers, path = text.strip().split(" ", 1)
+    return int(covers), path
+
+
+def versions(spark: SparkSession, root: str, schema_hint: DataFrame | None = None) -> DataFrame | None:
+    """All candidate rows: the base, then the committed deltas after it."""
+    covers, base_path = _base(spark, root)
+    batches = [b for b in committed(spark, root) if b > covers]
+    parts = []
+    if base_path is not None:
+        parts.append(spark.read.parquet(base_path))
+    if batches and path_exists(spark, f"{root}/delta"):
+        deltas = spark.read.parquet(f"{root}/delta").where(F.col("batch").isin(batches)).drop("batch")
+        parts.append(deltas)
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def latest(candidates: DataFrame, keys: Sequence[str], version: str, image: str) -> DataFrame:
+    """Per key, the ``image`` of the greatest ``version`` (NULL for a delete)."""
+    return candidates.groupBy(*keys).agg(
+        F.max_by(F.struct(F.col(version).alias(version), F.col(image).alias(image)), F.col(version)).alias(
+            "_last"
+        )
+    ).select(*keys, F.col(f"_last.{version}").alias(version), F.col(f"_last.{image}").alias(image))
+
+
+def current(spark: SparkSession, root: str, keys: Sequence[str], version: str, image: str) -> DataFrame | None:
+    """The live rows: per key the newest image, keys whose newest version is a delete left out."""
+    candidates = versions(spark, root)
+    if candidates is None:
+        return None
+    return latest(candidates, keys, version, image).where(F.col(image).isNotNull()).select(f"{image}.*")
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str], version: str, image: str) -> str | None:
+    """Fold the committed deltas into a new base of live rows and point readers at it."""
+    batches = committed(spark, root)
+    candidates = versions(spark, root)
+    if candidates is None or not batches:
+        return None
+    upto = batches[-1]
+    fresh = latest(candidates, keys, version, image).where(F.col(image).isNotNull())
+    path = f"{root}/base/v={upto:012d}"
+    fresh.write.mode("overwrite").parquet(path)
+    _write_text(spark, f"{root}/{BASE_POINTER}", f"{upto} {path}\n")
+    return path
