@@ -220,6 +220,27 @@ def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's customer and order date as validity intervals, from the change log.
+
+    Order changes are rows whose SK starts with ``ORDER#``; the order id is SK
+    without that prefix.  Each change with a NewImage starts a version valid
+    until the order's next change; a delete ends the version before it.
+    """
+    log = changes.dedupe_changes(_log(spark, tables_dir))
+    orders = log.where(F.col("SK").startswith("ORDER#")).withColumn(
+        "order_id", F.expr("substring(SK, 7)")
+    )
+    return changes.validity_intervals(
+        orders,
+        ["order_id"],
+        [
+            F.col("NewImage.customerId").alias("customer_id"),
+            F.col("NewImage.date").alias("date"),
+        ],
+    )
+
+
 def repeat_line_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines that several distinct versions make count more than once."""
     versions = (
