@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import changes, history
 from keyfold.schemas import CUSTOMER_ORDER
-from keyfold.sources import export_files, exports
+from keyfold.sources import catalog, export_files, exports
 from keyfold.sources.tables import load
 
 
@@ -32,9 +32,16 @@ def discover_exports(spark: SparkSession, tables_dir: str, strict: bool = False)
     return exports.validate_markers(found) if strict else found
 
 
-def latest_full_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full export each bucket's table should show now."""
-    return exports.latest_full_exports(_objects(spark, tables_dir))
+def latest_full_exports(spark: SparkSession, tables_dir: str, rows_root: str | None = None) -> DataFrame:
+    """The full export each bucket's table should show now.
+
+    With ``rows_root`` (decoded exports stored by table, bucket and export id)
+    each table's view is repointed to its winning export in one step.
+    """
+    winners = exports.latest_full_exports(_objects(spark, tables_dir))
+    if rows_root is not None:
+        catalog.repoint_views(spark, winners, rows_root)
+    return winners
 
 
 def export_volume_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

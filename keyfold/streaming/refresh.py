@@ -31,7 +31,7 @@ from keyfold.functions.lines import line_amount, line_struct
 from keyfold.operators import reports
 from keyfold.operators.entities import customer_view, order_item_view, order_view
 from keyfold.schemas import LINE_STRUCT
-from keyfold.sources import exports
+from keyfold.sources import catalog, exports
 from keyfold.sources.results import report_json, write_json_lines
 
 REPORT_COLUMNS = [
@@ -164,25 +164,13 @@ def _write_reports(out: DataFrame, root: str, batch_id: int) -> None:
     write_json_lines(rendered.hint("rebalance", "export_id"), f"{root}/reports_json", ["export_id"])
 
 
-def view_name(table: str, bucket: str) -> str:
-    safe = "".join(ch if ch.isalnum() else "_" for ch in bucket)
-    return f"{table.lower()}__{safe}"
-
-
 def repoint_views(spark: SparkSession, root: str) -> None:
-    """Point each (bucket, table) view at its newest handled export, one statement each."""
+    """Point each (bucket, table) view at its newest handled export."""
     seen = spark.read.parquet(f"{root}/markers")
-    newest = (
-        seen.groupBy("bucket", "table_name")
-        .agg(F.max_by("export_id", F.struct("last_modified", "export_id")).alias("export_id"))
-        .collect()
+    newest = seen.groupBy("bucket", "table_name").agg(
+        F.max_by("export_id", F.struct("last_modified", "export_id")).alias("export_id")
     )
-    for r in newest:
-        path = f"{root}/tables/rows/table_name={r['table_name']}/bucket={r['bucket']}/export_id={r['export_id']}"
-        spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW {view_name(r['table_name'], r['bucket'])} "
-            f"AS SELECT * FROM parquet.`{path}`"
-        )
+    catalog.repoint_views(spark, newest, f"{root}/tables/rows")
 
 
 # -- incremental -------------------------------------------------------------------------
