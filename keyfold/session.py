@@ -2,14 +2,12 @@
 
 Jobs that cut lineage or keep versions write under the shared folder that the
 cluster names in ``spark.checkpoint.dir``.  That setting is read from the
-session; :func:`ensure_checkpoint_dir` fills it only where it is unset (local
-runs and tests).
+session; the jobs never fall back to a machine-local folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,16 +45,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value
 
 
-def ensure_checkpoint_dir(spark: SparkSession, local_root: str | None = None) -> str:
-    """Use the configured checkpoint folder, or set a local one if none is set."""
-    value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        value = tempfile.mkdtemp(prefix="keyfold-ckpt-", dir=local_root)
-        spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the checkpoint folder for one run of a job."""
     root = checkpoint_dir(spark)
