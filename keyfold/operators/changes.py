@@ -32,9 +32,14 @@ def version_order(ts: str = "write_ts", seq: str = "seq") -> Column:
     return F.struct(F.col(ts).alias("write_ts"), F.col(seq).alias("seq"))
 
 
-def dedupe_changes(log: DataFrame, seq: str = "seq") -> DataFrame:
-    """Each change once: rows with equal ``seq`` are copies of one change."""
-    return log.dropDuplicates([seq])
+def dedupe_changes(log: DataFrame) -> DataFrame:
+    """Each change once: rows with equal ``seq`` are identical copies of one change.
+
+    Because copies are whole-row identical, a row-level ``distinct`` removes
+    them; it runs as a hash aggregate with map-side combining, where keeping
+    the first row per ``seq`` would need a sort-based aggregate.
+    """
+    return log.distinct()
 
 
 def _until(log: DataFrame, at: _dt.datetime | str | None) -> DataFrame:

@@ -131,7 +131,7 @@ def incremental_export_records(log: DataFrame, runs: DataFrame, keys: list[str])
 def unexported_changes(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per UTC day, the number of changes that lie in no valid export window."""
     windows = valid_windows(runs, "CustomerOrder")
-    changes = dedupe_changes(log).withColumn("window_day", day_of("write_ts"))
+    changes = dedupe_changes(log.select("seq", "write_ts")).withColumn("window_day", day_of("write_ts"))
     cond = (
         (changes["window_day"] == windows["window_day"])
         & (changes["write_ts"] >= windows["window_start"])

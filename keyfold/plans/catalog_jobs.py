@@ -130,13 +130,13 @@ def price_drift_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each new order line's copied price against the catalog price in force then."""
     log = load(spark, tables_dir, "order_log")
     lines = changes.dedupe_changes(
-        log.where(F.col("OldImage").isNull() & (F.col("NewImage.ENTITY_TYPE") == ORDER_ITEM))
-    ).select(
-        "seq",
-        "write_ts",
-        F.col("NewImage.orderId").alias("orderId"),
-        F.col("NewImage.itemId").alias("itemId"),
-        F.col("NewImage.price").alias("line_price"),
+        log.where(F.col("OldImage").isNull() & (F.col("NewImage.ENTITY_TYPE") == ORDER_ITEM)).select(
+            "seq",
+            "write_ts",
+            F.col("NewImage.orderId").alias("orderId"),
+            F.col("NewImage.itemId").alias("itemId"),
+            F.col("NewImage.price").alias("line_price"),
+        )
     )
     writes = _writes(spark, tables_dir)
     found = asof_last(

@@ -209,10 +209,17 @@ def late_change_records(spark: SparkSession, tables_dir: str, late_after=LATE_AF
 
 def customer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each customer's name and e-mail as validity intervals."""
-    log = changes.dedupe_changes(_log(spark, tables_dir))
-    customers = log.where(
+    log = _log(spark, tables_dir).where(
         (F.col("PK") == F.col("SK")) & F.col("PK").startswith("CUSTOMER#")
-    ).withColumn("customer_id", F.expr("substring(PK, 10)"))
+    )
+    customers = changes.dedupe_changes(
+        log.select("PK", "write_ts", "seq", "NewImage.name", "NewImage.email", F.col("NewImage").isNotNull().alias("_new"))
+    ).select(
+        F.expr("substring(PK, 10)").alias("customer_id"),
+        "write_ts",
+        "seq",
+        F.when(F.col("_new"), F.struct("name", "email")).alias("NewImage"),
+    )
     return changes.validity_intervals(
         customers,
         ["customer_id"],
@@ -227,9 +234,14 @@ def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     without that prefix.  Each change with a NewImage starts a version valid
     until the order's next change; a delete ends the version before it.
     """
-    log = changes.dedupe_changes(_log(spark, tables_dir))
-    orders = log.where(F.col("SK").startswith("ORDER#")).withColumn(
-        "order_id", F.expr("substring(SK, 7)")
+    log = _log(spark, tables_dir).where(F.col("SK").startswith("ORDER#"))
+    orders = changes.dedupe_changes(
+        log.select("SK", "write_ts", "seq", "NewImage.customerId", "NewImage.date", F.col("NewImage").isNotNull().alias("_new"))
+    ).select(
+        F.expr("substring(SK, 7)").alias("order_id"),
+        "write_ts",
+        "seq",
+        F.when(F.col("_new"), F.struct("customerId", "date")).alias("NewImage"),
     )
     return changes.validity_intervals(
         orders,
