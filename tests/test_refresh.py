@@ -61,3 +61,17 @@ def test_incremental_refresh_sees_everything_listed_so_far(spark, sf0001, scratc
         else:
             want = visible.where(F.col("kind") == "insert").select("itemId").distinct().count()
             assert got[(m["bucket"], m["export_id"], "item_count")]["total_items"] == want
+
+
+def test_refresh_restart_neither_loses_nor_repeats(spark, sf0001, scratch_dir):
+    work = f"{scratch_dir}/again"
+    first = jobs.refresh_on_full_export(spark, sf0001, work_dir=work)
+    rows = sorted(map(repr, first.collect()))
+    second = jobs.refresh_on_full_export(spark, sf0001, work_dir=work)
+    assert sorted(map(repr, second.collect())) == rows
+    keys = second.groupBy("bucket", "export_id", "report").count()
+    assert keys.where("count > 1").count() == 0
+    inc_work = f"{scratch_dir}/again_inc"
+    a = sorted(map(repr, jobs.refresh_on_incremental_export(spark, sf0001, work_dir=inc_work).collect()))
+    b = sorted(map(repr, jobs.refresh_on_incremental_export(spark, sf0001, work_dir=inc_work).collect()))
+    assert a == b
