@@ -1,4 +1,7 @@
-"""Hand-worked cases: snapshot reports, change-based reports, item counts, windows, sink."""
+"""Hand-worked cases: snapshot reports, change-based reports, item counts, windows, sink.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
