@@ -3,7 +3,7 @@ WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_requests),
 p AS (
   SELECT request_id, list_sort(list_filter([
       CASE WHEN placed_order.items IS NOT NULL
-            AND NOT (len(list_transform(placed_order.items, lambda i: i.itemId)) = len(list_distinct(list_transform(placed_order.items, lambda i: i.itemId)))
+            AND NOT (len(list_filter(list_transform(placed_order.items, lambda i: i.itemId), lambda x: x IS NOT NULL)) = len(list_distinct(list_transform(placed_order.items, lambda i: i.itemId)))
                      AND len(list_filter(placed_order.items, lambda i: i.itemId IS NULL)) <= 1)
            THEN 'duplicate_item' END,
       CASE WHEN placed_order.items IS NULL OR len(placed_order.items) = 0 THEN 'no_items' END,
