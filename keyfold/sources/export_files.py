@@ -44,6 +44,15 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def _replace_small_file(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def write_ion_files(
     spark: SparkSession, lines: DataFrame, folder: str, group: str | None = None
 ) -> list[dict]:
@@ -116,18 +125,34 @@ def change_record_lines(
     return records.select(*carry, F.concat(F.lit(ION_PREFIX), F.to_json(record)).alias("line"))
 
 
+def _completed(spark: SparkSession, export_dir: str) -> bool:
+    """An export exists once its marker does; a started but unfinished attempt does not count."""
+    return path_exists(spark, f"{export_dir}/manifest-files.json")
+
+
+def _start(spark: SparkSession, export_dir: str) -> None:
+    fs, p = _fs(spark, f"{export_dir}/_started")
+    if not fs.exists(p):
+        write_small_file(spark, f"{export_dir}/_started", "started\n")
+
+
 def write_full_export(
     rows: DataFrame, root: str, table: str, export_id: str, fields: Sequence[str]
 ) -> dict:
-    """Write a full export of ``rows`` and, last, its marker; never overwrite one."""
+    """Write a full export of ``rows`` and, last, its marker; never overwrite a completed one.
+
+    A retry after a failed attempt may reuse the export id: files of the failed
+    attempt are not listed by the new marker, and manifest validation reports
+    them as unlisted.
+    """
     spark = rows.sparkSession
     export_dir = f"{root.rstrip('/')}/{table}/AWSDynamoDB/{export_id}"
-    if path_exists(spark, export_dir):
+    if _completed(spark, export_dir):
         raise FileExistsError(f"export {export_id} of {table} already exists")
-    write_small_file(spark, f"{export_dir}/_started", "started\n")
+    _start(spark, export_dir)
     entries = write_ion_files(spark, full_export_lines(rows, fields), f"{export_dir}/data")
     summary = {"exportType": "FULL_EXPORT", "outputFormat": "ION", "itemCount": sum(e["lines"] for e in entries)}
-    write_small_file(spark, f"{export_dir}/manifest-summary.json", json.dumps(summary) + "\n")
+    _replace_small_file(spark, f"{export_dir}/manifest-summary.json", json.dumps(summary) + "\n")
     write_small_file(spark, f"{export_dir}/manifest-files.json", _manifest_text(entries, root))
     return {"export_dir": export_dir, "files": entries}
 
@@ -141,10 +166,10 @@ def write_incremental_exports(
     base = f"{root.rstrip('/')}/{table}/AWSDynamoDB"
     ids = [r["export_id"] for r in records.select("export_id").distinct().collect()]
     for export_id in ids:
-        if path_exists(spark, f"{base}/{export_id}"):
+        if _completed(spark, f"{base}/{export_id}"):
             raise FileExistsError(f"export {export_id} of {table} already exists")
     for export_id in ids:
-        write_small_file(spark, f"{base}/{export_id}/_started", "started\n")
+        _start(spark, f"{base}/{export_id}")
     lines = change_record_lines(records, keys, carry=["export_id"])
     entries = write_ion_files(spark, lines, f"{base}/data", group="export_id")
     by_export: dict[str, list[dict]] = {i: [] for i in ids}
@@ -156,7 +181,7 @@ def write_incremental_exports(
             "outputFormat": "ION",
             "itemCount": sum(e["lines"] for e in files),
         }
-        write_small_file(
+        _replace_small_file(
             spark, f"{base}/{export_id}/manifest-summary.json", json.dumps(summary) + "\n"
         )
         write_small_file(spark, f"{base}/{export_id}/manifest-files.json", _manifest_text(files, root))
