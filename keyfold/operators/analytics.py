@@ -219,14 +219,17 @@ def heavy_hitter_items(rows: DataFrame, share: float = 0.01) -> DataFrame:
     """Items whose units exceed ``share`` of all units sold, with their units.
 
     Units are summed per item with map-side partial aggregation (one row per
-    item and task leaves each task), and the grand total enters as a scalar
-    subquery, so neither a join nor a single task sees all lines.
+    item and task leaves each task), and the grand total, summed from those
+    per-item sums, enters as a scalar subquery, so neither a join nor a single
+    task sees all lines.
     """
     lines = rows.where(F.col("ENTITY_TYPE") == ORDER_ITEM)
     per_item = lines.groupBy(F.col("itemId").alias("item_id")).agg(
         F.sum("quantity").alias("units")
     )
-    total_units = lines.agg(F.sum("quantity")).scalar()
+    # The grand total is summed from the per-item sums, so the subquery reuses
+    # the same aggregation instead of scanning every line again.
+    total_units = per_item.agg(F.sum("units")).scalar()
     return per_item.where(
         F.col("units").isNotNull() & (F.col("units") > total_units * F.lit(share))
     ).select("item_id", F.col("units").cast("bigint").alias("units"))

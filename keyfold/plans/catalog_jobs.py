@@ -61,9 +61,10 @@ def approx_item_count_incremental(
 ) -> DataFrame:
     """The change-based catalog count, estimated by HyperLogLog++ at scale.
 
-    The estimate has a 1% standard error.  Below ``EXACT_BELOW`` the exact
-    distinct count is taken instead; it is cheap there, because few distinct
-    ids collapse in the map-side partial aggregation.
+    The estimate has a 1% standard error and takes one pass over the change
+    records.  Below ``EXACT_BELOW`` the exact distinct count is taken instead;
+    it is cheap there, because few distinct ids collapse in the map-side
+    partial aggregation.
     """
     records = capture_changes(spark, tables_dir)
     inserts = reports.exclude_old_image_rows(
@@ -74,7 +75,8 @@ def approx_item_count_incremental(
     estimate = inserts.agg(F.approx_count_distinct("new_id", rsd).alias("n")).first()["n"]
     if estimate < EXACT_BELOW:
         return reports.count_distinct(inserts, "new_id")
-    return inserts.agg(F.approx_count_distinct("new_id", rsd).cast("bigint").alias("total_items"))
+    # Large counts: the estimate from the single pass above is the answer.
+    return spark.createDataFrame([(int(estimate),)], "total_items bigint")
 
 
 def net_item_changes_in_window(

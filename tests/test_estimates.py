@@ -56,3 +56,19 @@ def test_heavy_hitters_bounds(spark, sf001):
         if u is None or u < 0.005 * total:
             assert item not in got
     assert all(abs(got[i] - units[i]) <= 0.005 * total for i in got)
+
+
+def test_estimated_item_count_above_exact_bound(spark, scratch_dir):
+    # Writes for 5,000 made-up items: above the bound, the HLL estimate is returned.
+    writes = spark.range(5000).select(
+        F.concat(F.lit("item-"), F.col("id").cast("string")).alias("item_id"),
+        F.lit("PUT").alias("op"),
+        F.lit("2024-01-01 00:00:00").cast("timestamp_ntz").alias("write_ts"),
+        F.col("id").alias("seq"),
+        F.lit("Books").alias("category"),
+        F.lit("n").alias("name"),
+        F.lit(1).cast("decimal(10,2)").alias("price"),
+    )
+    writes.write.parquet(f"{scratch_dir}/item_writes.parquet")
+    got = job("approx_item_count_incremental")(spark, scratch_dir).collect()[0]["total_items"]
+    assert abs(got - 5000) <= 0.05 * 5000
