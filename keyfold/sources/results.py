@@ -50,11 +50,15 @@ def report_json(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write the ``json`` column as JSON lines; a rerun replaces the folder."""
+    """Write the ``json`` column as JSON lines.
+
+    Without ``partition_by`` a rerun replaces the folder; with it, a rerun
+    replaces only the partitions it writes (one folder per partition value).
+    """
     df = df.select(*(partition_by or []), "json")
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.text(path)
     return path
 

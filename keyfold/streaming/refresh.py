@@ -120,7 +120,6 @@ def refresh_full(
     full_files = exports.data_files(objects).where(F.col("full_export"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         markers = batch.where(F.col("known")).join(
             full_files.select("bucket", "table_name", "export_id").distinct(),
             ["bucket", "table_name", "export_id"],
@@ -137,7 +136,7 @@ def refresh_full(
         _write_reports(out, root, batch_id)
         out.unpersist()
         decoded.unpersist()
-        markers.write.mode("append").parquet(f"{root}/markers")
+        markers.write.mode("overwrite").parquet(f"{root}/markers/batch={batch_id}")
         repoint_views(spark, root)
         markers.unpersist()
 
@@ -291,7 +290,6 @@ def refresh_incremental(
     ranked, file_rank = ranked_incremental_markers(objects, lines)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         batch_markers = ranked.join(
             batch.where(F.col("known")).select("bucket", "key"), ["bucket", "key"], "left_semi"
         ).cache()
@@ -307,7 +305,9 @@ def refresh_incremental(
         decoded = decoded.join(files, ["bucket", "key"]).where(~F.col("rejected"))
         decoded.drop("rejected").hint("rebalance", "table_name", "bucket", "rank").write.mode(
             "overwrite"
-        ).partitionBy("table_name", "bucket", "rank").parquet(f"{root}/changes")
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "bucket", "rank").parquet(
+            f"{root}/changes"
+        )
         records = spark.read.parquet(f"{root}/changes").join(
             horizon, ["bucket", "table_name"]
         ).where(F.col("rank") <= F.col("upto"))
