@@ -73,6 +73,19 @@ def iso_utc_string(c: Column | str) -> Column:
     )
 
 
+def wall_clock_literal(value: _dt.datetime | str) -> Column:
+    """A ``timestamp_ntz`` literal for a wall-clock instant.
+
+    Built from text, so neither the Python process's nor the session's time
+    zone can shift it (a Python ``datetime`` literal would be a zoned instant).
+    """
+    instant = as_instant(value)
+    return F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+EPOCH = "1970-01-01 00:00:00"
+
+
 def as_date(value: _dt.date | str | None) -> _dt.date | None:
     """A day parameter given as a date or ``yyyy-MM-dd`` text."""
     if value is None or isinstance(value, _dt.date):

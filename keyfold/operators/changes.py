@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions.dates import as_instant
+from keyfold.functions.dates import as_instant, wall_clock_literal
 from keyfold.operators.asof import neighbours
 from keyfold.schemas import ITEM_ROW
 
@@ -46,7 +46,7 @@ def _until(log: DataFrame, at: _dt.datetime | str | None) -> DataFrame:
     at = as_instant(at)
     if at is None:
         return log
-    return log.where(F.col("write_ts") <= F.lit(at).cast("timestamp_ntz"))
+    return log.where(F.col("write_ts") <= wall_clock_literal(at))
 
 
 def last_versions(
@@ -105,9 +105,9 @@ def net_changes(
     """
     window = changes
     if start is not None:
-        window = window.where(F.col("write_ts") >= F.lit(as_instant(start)).cast("timestamp_ntz"))
+        window = window.where(F.col("write_ts") >= wall_clock_literal(start))
     if end is not None:
-        window = window.where(F.col("write_ts") < F.lit(as_instant(end)).cast("timestamp_ntz"))
+        window = window.where(F.col("write_ts") < wall_clock_literal(end))
     netted = window.groupBy(*keys).agg(
         F.min_by("OldImage", version_order()).alias("OldImage"),
         F.max_by("NewImage", version_order()).alias("NewImage"),
@@ -122,7 +122,7 @@ def compact_change_log(log: DataFrame, keys: Sequence[str], cutoff) -> DataFrame
     Later records are kept, each ``seq`` once.  For every instant at or after
     the cut-off, the state rebuilt from the result equals that of the input.
     """
-    cut = F.lit(as_instant(cutoff)).cast("timestamp_ntz")
+    cut = wall_clock_literal(cutoff)
     early = log.where(F.col("write_ts") <= cut)
     last = early.groupBy(*keys).agg(
         F.max_by(F.struct("write_ts", "seq", "NewImage"), version_order()).alias("last")

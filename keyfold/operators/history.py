@@ -72,9 +72,8 @@ def export_windows(runs: DataFrame) -> DataFrame:
     both are kept as they are.  Valid windows are non-empty and at most 24 hours.
     """
     start = F.greatest(midnight_of("run_ts"), F.col("earliest_restorable"))
-    seconds = F.unix_micros(F.col("window_end").cast("timestamp")) - F.unix_micros(
-        F.col("window_start").cast("timestamp")
-    )
+    # Wall-clock difference; no session time zone (or its daylight saving) enters.
+    span = F.timestamp_diff("MICROSECOND", F.col("window_start"), F.col("window_end"))
     return (
         runs.where(F.col("export_type") == INCREMENTAL)
         .select(
@@ -86,7 +85,7 @@ def export_windows(runs: DataFrame) -> DataFrame:
         .withColumn(
             "valid",
             (F.col("window_start") < F.col("window_end"))
-            & (seconds <= F.lit(MAX_WINDOW_SECONDS * 1_000_000)),
+            & (span <= F.lit(MAX_WINDOW_SECONDS * 1_000_000)),
         )
     )
 

@@ -194,9 +194,7 @@ def late_change_records(spark: SparkSession, tables_dir: str, late_after=LATE_AF
         F.col("newest_stored_before")
         >= F.col("write_ts") + F.make_dt_interval(secs=F.lit(late_after.total_seconds()))
     )
-    micros = F.unix_micros(F.col("newest_stored_before").cast("timestamp")) - F.unix_micros(
-        F.col("write_ts").cast("timestamp")
-    )
+    micros = F.timestamp_diff("MICROSECOND", F.col("write_ts"), F.col("newest_stored_before"))
     record = F.struct(
         *KEYS,
         "write_ts",

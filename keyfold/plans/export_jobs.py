@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.functions.dates import EPOCH
 from keyfold.operators import changes, history
 from keyfold.schemas import CUSTOMER_ORDER
 from keyfold.sources import catalog, export_files, exports
@@ -89,7 +90,8 @@ def ingest_incremental_export(
 
 def export_id_for(ts_col: str, table: str) -> F.Column:
     """A deterministic export id ``<14-digit epoch ms>-<8 hex>`` for a run clock."""
-    millis = F.unix_millis(F.col(ts_col).cast("timestamp"))
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    millis = F.timestamp_diff("MILLISECOND", epoch, F.col(ts_col))
     digest = F.substring(F.sha2(F.concat_ws("|", F.lit(table), F.col(ts_col).cast("string")), 256), 1, 8)
     return F.concat(F.lpad(millis.cast("string"), 14, "0"), F.lit("-"), digest)
 
