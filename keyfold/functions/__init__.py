@@ -8,6 +8,8 @@ from keyfold.functions.dates import (
     midnight_of,
     parse_instant,
     parse_order_date,
+    utc_wall_clock,
+    wall_clock_literal,
 )
 from keyfold.functions.lines import line_amount, line_json, line_struct
 from keyfold.functions.names import camel_case, camel_case_columns
@@ -25,4 +27,6 @@ __all__ = [
     "midnight_of",
     "parse_instant",
     "parse_order_date",
+    "utc_wall_clock",
+    "wall_clock_literal",
 ]

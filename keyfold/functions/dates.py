@@ -86,6 +86,13 @@ def wall_clock_literal(value: _dt.datetime | str) -> Column:
 EPOCH = "1970-01-01 00:00:00"
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """An instant (zoned timestamp) as its UTC wall-clock ``timestamp_ntz``,
+    whatever the session time zone."""
+    epoch = F.lit(EPOCH).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), epoch)
+
+
 def as_date(value: _dt.date | str | None) -> _dt.date | None:
     """A day parameter given as a date or ``yyyy-MM-dd`` text."""
     if value is None or isinstance(value, _dt.date):

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyfold.functions.dates import EPOCH
+from keyfold.functions.dates import utc_wall_clock
 
 ION_PREFIX = "$ion_1_0 "
 
@@ -229,13 +229,6 @@ def list_export_objects(spark: SparkSession, root: str, bucket: str) -> DataFram
     )
 
 
-def utc_wall_clock(instant: Column) -> Column:
-    """An instant (zoned timestamp) as its UTC wall-clock ``timestamp_ntz``,
-    whatever the session time zone."""
-    epoch = F.lit(EPOCH).cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
-
-
 def _escape(text: str) -> str:
     specials = set(r".^$*+?()[]{}|\\")
     return "".join("\\" + c if c in specials else c for c in text)

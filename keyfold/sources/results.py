@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyfold.functions.dates import iso_utc_string
+from keyfold.functions.dates import iso_utc_string, utc_wall_clock
 from keyfold.functions.names import camel_case_columns
 
 NUMERIC_TYPES = ("integer", "tinyint", "smallint", "bigint", "double", "float", "decimal")
@@ -43,7 +43,9 @@ def report_json(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     values = []
     for field, name in zip(df.schema.fields, names):
         c = F.col(field.name)
-        if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        if isinstance(field.dataType, T.TimestampType):
+            c = iso_utc_string(utc_wall_clock(c))
+        elif isinstance(field.dataType, (T.DateType, T.TimestampNTZType)):
             c = iso_utc_string(c)
         values.append(c.alias(name))
     return df.select(*[F.col(k) for k in (keep or [])], F.to_json(F.struct(*values)).alias("json"))
