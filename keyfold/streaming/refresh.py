@@ -22,6 +22,7 @@ once per marker.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,16 +111,21 @@ def snapshot_reports(rows: DataFrame, markers: DataFrame, day: _dt.date | None)
 
 def refresh_full(
     objects_stream: DataFrame,
-    objects: DataFrame,
-    lines: DataFrame,
+    load_objects: Callable[[], DataFrame],
+    load_lines: Callable[[], DataFrame],
     root: str,
     day: _dt.date | None,
 ) -> None:
-    """For each completed full export: store its table, repoint views, write reports."""
-    spark = objects.sparkSession
-    full_files = exports.data_files(objects).where(F.col("full_export"))
+    """For each completed full export: store its table, repoint views, write reports.
+
+    The listing and the file lines are loaded again for every micro-batch, so
+    a long-running stream sees objects listed after it started.
+    """
+    spark = objects_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = load_lines()
+        full_files = exports.data_files(load_objects()).where(F.col("full_export"))
         markers = batch.where(F.col("known")).join(
             full_files.select("bucket", "table_name", "export_id").distinct(),
             ["bucket", "table_name", "export_id"],
@@ -280,16 +286,20 @@ def incremental_reports(
 
 def refresh_incremental(
     objects_stream: DataFrame,
-    objects: DataFrame,
-    lines: DataFrame,
+    load_objects: Callable[[], DataFrame],
+    load_lines: Callable[[], DataFrame],
     root: str,
     day: _dt.date | None,
 ) -> None:
-    """For each completed incremental export: append its records, write change-based reports."""
-    spark = objects.sparkSession
-    ranked, file_rank = ranked_incremental_markers(objects, lines)
+    """For each completed incremental export: append its records, write change-based reports.
+
+    Marker ranks come from the listing as loaded for each micro-batch.
+    """
+    spark = objects_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = load_lines()
+        ranked, file_rank = ranked_incremental_markers(load_objects(), lines)
         batch_markers = ranked.join(
             batch.where(F.col("known")).select("bucket", "key"), ["bucket", "key"], "left_semi"
         ).cache()
