@@ -25,6 +25,7 @@ _PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][0-9 -]{15}", "phone": r"\+[0-9]"}
 _UP_TO_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: What patterns may introduce: a run without white space that holds a digit or @.
 _IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
@@ -58,20 +59,24 @@ def _of_kind(kind: str):
     return lambda span: span["kind"] == kind
 
 
-def _matches(text: F.Column, pattern: str) -> F.Column:
-    """Start, end and value of each match, and the text before it: the gaps between matches tell where they are."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
+def _matches(text: F.Column, pattern: str, hint: str) -> F.Column:
+    """Start, end and value of each match, and the text before it: the gaps between matches tell where they are.
+
+    Only texts with a match of ``hint``, a pattern that is quick to look for, are searched.
+    """
     none = F.array().cast(f"array<{_MATCH}>")
-    begin = F.struct(F.lit(0).alias("at"), none.alias("out"))
+    values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    parts = F.zip_with(values, gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
 
-    def add(state: F.Column, k: F.Column) -> F.Column:
-        start = state["at"] + F.length(gaps[k])
-        end = start + F.length(values[k])
-        one = F.struct(start.alias("start"), end.alias("end"), values[k].alias("value"), F.right(gaps[k], F.lit(60)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["out"], one).alias("out"))
+    def add(state: F.Column, part: F.Column) -> F.Column:
+        start = state["at"] + F.length(part["gap"])
+        end = start + F.length(part["value"])
+        match = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["gap"], F.lit(60)).alias("before"))
+        after = F.struct(end.alias("at"), F.array_append(state["out"], match).alias("out"))
+        return F.when(part["value"].isNotNull(), after).otherwise(state)  # the last gap has no match behind it
 
-    return F.when(F.size(values) > 0, F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), begin, add)["out"]).otherwise(none)
+    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda state: state["out"])
+    return F.when(text.rlike(hint), found).otherwise(none)
 
 
 def _rule(text: F.Column, kind: str) -> F.Column:
@@ -88,7 +93,7 @@ def _rule(text: F.Column, kind: str) -> F.Column:
     def named(match: F.Column) -> F.Column:
         return F.struct(match["start"].alias("start"), match["end"].alias("end"), F.lit(kind).alias("kind"), match["value"].alias("value"), _pattern(match).alias("pattern"))
 
-    return F.transform(F.filter(_matches(text, _PATTERNS[kind]), holds), named)
+    return F.transform(F.filter(_matches(text, _PATTERNS[kind], _HINTS[kind]), holds), named)
 
 
 def _luhn(digits: F.Column) -> F.Column:
@@ -115,7 +120,7 @@ def _identifiers(text: F.Column) -> F.Column:
         value = F.regexp_replace(match["value"], r"[^\p{L}\p{N}]+$", "")
         return F.struct(match["start"].alias("start"), (match["start"] + F.length(value)).alias("end"), value.alias("value"), _pattern(match).alias("pattern"))
 
-    return F.filter(F.transform(_matches(text, _IDENTIFIER), trimmed), lambda m: (F.length(m["value"]) >= 6) & (m["pattern"] != ""))
+    return F.filter(F.transform(_matches(text, _IDENTIFIER, "[0-9@]"), trimmed), lambda m: (F.length(m["value"]) >= 6) & (m["pattern"] != ""))
 
 
 def _learn(found: DataFrame, rounds: int, precision: float, support: int) -> DataFrame:
