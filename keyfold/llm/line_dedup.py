@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from keyfold.llm.tables import bit_filter, passes, small_side, stored, text_key
-from keyfold.llm.words import NOT_SPACE, Slice, find_words, rolling, slices, span_hashes, word_bytes
+from keyfold.llm.words import NOT_SPACE, Slice, find_words, mix, slices, span_hashes, word_bytes
 
 #: Size of the filter that keeps most texts of unrepeated chunks out of the comparison.
 FILTER_BITS = 26
@@ -27,11 +27,15 @@ _SENTENCE_END = word_bytes((0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
 _LAST = (1 << 63) - 1
 
 
+#: A single line of so many words is a passage too.
+LONG_LINE = 50
+
+
 def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """The documents, each repeated passage left only in the document with the smallest id that holds it.
 
     A passage is a run of chunks that all occur elsewhere too, of at least two lines
-    and ``min_words`` words.  Of a run, the chunks go that a document with a
+    and ``min_words`` words, or one line of LONG_LINE words.  Of a run, the chunks go that a document with a
     smaller doc_id holds, or the same document further up.  A null id counts as
     the largest; documents that share the smallest id all keep the chunk.
 
@@ -79,7 +83,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     run = Window.partitionBy("doc_id", "text_key", "run")
     return (
         runs.withColumns({"run_lines": F.sum("lines").over(run), "run_words": F.sum("words").over(run)})
-        .where((F.col("run_lines") > 1) & (F.col("run_words") >= min_words) & ((own > F.col("holder")) | ~F.col("first")))
+        .where((F.col("run_words") >= F.when(F.col("run_lines") > 1, min_words).otherwise(LONG_LINE)) & ((own > F.col("holder")) | ~F.col("first")))
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
@@ -108,7 +112,8 @@ def _chunks(again: np.ndarray | None = None):
                 ends, hard = _lines(part)
                 starts = np.concatenate([[0], ends[:-1]])
                 lines = span_hashes(part.data, starts, ends)
-                pair = np.concatenate([[np.uint64(1)], rolling(lines, 2)])
+                before = np.where(np.concatenate([[True], hard[:-1]]), np.uint64(0), np.roll(lines, 1))  # a line break starts anew
+                pair = mix(before * np.uint64(3) + lines)
                 last = np.flatnonzero(hard | (pair & np.uint64(1) == 0))
                 end = ends[last]
                 start = np.concatenate([[0], end[:-1]])

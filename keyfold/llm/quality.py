@@ -21,7 +21,7 @@ DIMENSIONS = 12
 _SEED = 11
 
 
-def fit_quality(docs: DataFrame, label: str = "quality", sample: int = 8_000, epochs: int = 6, rate: float = 40.0) -> np.ndarray:
+def fit_quality(docs: DataFrame, label: str = "quality", sample: int = 4_000, epochs: int = 5, rate: float = 40.0) -> np.ndarray:
     """Train on at most ``sample`` labelled documents, those with the smallest text hashes.
 
     ``docs`` has text and the label, 1 for good and 0 for bad; rows without label or

@@ -1,14 +1,13 @@
 """Toxicity by two Kneser-Ney language models, one of toxic and one of ordinary documents.
 
-A document's score compares how likely each model finds its words, as the mean over
-the words of the log-likelihood ratio.  Both models take the previous word into
-account where the pair is frequent enough, fall back to the word's own frequency
-in their class, and from there to counts that both share: after how many different
-words a word occurs.  A rare word thus weighs little for either side.
-
-All labelled documents are counted.  Words are hashed to 2^20 numbers and only
-pairs above a frequency that leaves at most ``pairs`` of them are kept, so the
-fitted model has a bounded size and goes to every executor.
+The models predict each character from the three before it, so they also know
+insults by their stems and endings that stood in no labelled document.  What a model
+has seldom or never seen in its own class is smoothed with counts that both share:
+after how many different characters a sequence occurs.  A document's score compares
+how likely each model finds it, as the mean log-likelihood ratio of its characters.
+
+All labelled documents are counted.  With 32 character classes the counts have
+2^20 entries at most, so the fitted model has a fixed size and goes to every executor.
 """
 
 from __future__ import annotations
@@ -20,169 +19,175 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from keyfold.llm.tables import stored
-from keyfold.llm.words import ALPHANUMERIC, find_words, slices
+from keyfold.llm.tables import text_key
+from keyfold.llm.words import Slice, slices
 
-WORD_BITS = 20
+#: Characters in a sequence, and bits for each.
+ORDER, BITS = 4, 5
+ENTRIES = 1 << ORDER * BITS
 DISCOUNT = 0.75
-#: Steps of the score for which labelled documents are counted to calibrate it.
-STEP = 0.002
+#: Steps of the ratio and of the length's logarithm for which labelled documents are counted to calibrate the score.
+STEP, LENGTH_STEP = 0.0005, 0.25
 
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by word, and what a frequent pair of words adds to that of its second one."""
+    """The log-likelihood ratio of each sequence's last character, and how a document's mean becomes a chance."""
 
-    words: np.ndarray
-    pairs: np.ndarray
-    pair_ratios: np.ndarray
-    slope: float
-    intercept: float
-    base: float
+    ratios: np.ndarray
+    weights: np.ndarray
+    base: float = 0.5
 
 
-def fit_toxicity(docs: DataFrame, label: str = "toxic", pairs: int = 500_000) -> ToxicityModel:
-    """Count the words of labelled documents and calibrate the score.
+def fit_toxicity(docs: DataFrame, label: str = "toxic") -> ToxicityModel:
+    """Count the characters of labelled documents and calibrate the score.
 
-    ``docs`` has doc_id, text and the label, 1 for toxic and 0 for ordinary; rows without a label
-    or text are passed over.  A tenth of the documents, chosen by a hash of the text,
-    is not counted but used to turn the likelihood ratio into a probability.
+    ``docs`` has text and the label, 1 for toxic and 0 for ordinary; rows without a
+    label or text are passed over.  A tenth of the documents, chosen by a hash of the text,
+    is not counted but used to turn the likelihood ratio into a chance.
     """
     known = docs.where(F.col(label).isin(0, 1) & F.col("text").isNotNull()).select("text", F.col(label).cast("int").alias("label"))
     part = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(10))
-    counts = stored(
-        known.where(part > 0).mapInArrow(_count_pairs, "pair long, toxic long, ordinary long").groupBy("pair").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    )
-    toxic, ordinary, before = _sums(counts, F.col("pair").bitwiseAND(F.lit((1 << WORD_BITS) - 1)))
-    after_toxic, after_ordinary, follow = _sums(counts, F.shiftright("pair", WORD_BITS))
-    shared = (before + 1) / (before.sum() + len(before))
-    chance = [_smoothed(c, shared) for c in (toxic, ordinary)]
-    words = np.log(chance[0] / chance[1])
-
-    total = F.col("toxic") + F.col("ordinary")
-    by_count = counts.groupBy(F.least(total, F.lit(10_000)).alias("n")).agg(F.count("*").alias("pairs")).toPandas().sort_values("n", ascending=False)
-    few = by_count[by_count["pairs"].cumsum() <= pairs]
-    cutoff = max(5, int(few["n"].min())) if len(few) else 10_001
-    frequent = counts.where(total >= cutoff).orderBy("pair").toArrow()
-    pair = frequent["pair"].to_numpy()
-    first, second = pair >> WORD_BITS, pair & ((1 << WORD_BITS) - 1)
-    backoff = DISCOUNT * follow[first] / np.maximum(after_toxic + after_ordinary, 1)[first]
-    ratios = []
-    for seen, after, own in ((frequent["toxic"], after_toxic, chance[0]), (frequent["ordinary"], after_ordinary, chance[1])):
-        ratios.append(np.maximum(seen.to_numpy() - DISCOUNT, 0) / np.maximum(after[first], 1) + backoff * own[second])
-    pair_ratios = np.log(ratios[0] / ratios[1]) - words[second]
-
-    model = ToxicityModel(words.astype(np.float32), pair, pair_ratios.astype(np.float32), 1.0, 0.0, 0.5)
-    checked = known.where(part == 0).mapInArrow(_ratios(model, "label"), "label int, ratio double")
-    seen = checked.groupBy("label", F.round(F.col("ratio") / STEP).alias("step")).agg(F.count("*").alias("n")).toPandas()
-    _calibrate(model, seen["step"].to_numpy(float) * STEP, seen["label"].to_numpy(float), seen["n"].to_numpy(float))
-    return model
+    found = known.where(part > 0).mapInArrow(_count, "entry int, label int, n long").groupBy("entry", "label").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((2, ENTRIES))
+    counts[found["label"].to_numpy(), found["entry"].to_numpy()] = found["n"].to_numpy()
+    shared = _shared(counts.sum(axis=0) > 0)
+    ratios = np.log(_likelihood(counts[1], shared) / _likelihood(counts[0], shared)).astype(np.float32)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ratio, length = _mean_ratios(ratios, batch.column("text"))
+            steps = [np.round(ratio / STEP), np.round(np.log(np.maximum(length, 1)) / LENGTH_STEP)]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *(pa.array(x.astype(np.int32)) for x in steps)], ["label", "ratio", "length"])
+
+    checked = known.where(part == 0).mapInArrow(measure, "label int, ratio int, length int")
+    seen = checked.groupBy("label", "ratio", "length").agg(F.count("*").alias("n")).toPandas().astype(float)
+    signs = _signs(seen["ratio"].to_numpy() * STEP, seen["length"].to_numpy() * LENGTH_STEP)
+    weights, base = _calibrate(signs, seen["label"].to_numpy(), seen["n"].to_numpy())
+    return ToxicityModel(ratios, weights, base)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each document's doc_id, text_key and score, the estimated chance that it is toxic.
 
-    A null or empty text, or one without words, gets the share of toxic documents among the labelled ones.
+    A null or empty text, or one without letters and digits, gets the share of toxic documents among the labelled ones.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded, see the module's text
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            ratio, words = _mean_ratios(model, batch.column("text"))
-            chance = 1 / (1 + np.exp(-np.clip(model.slope * ratio + model.intercept, -30, 30)))
-            chance = np.where(words > 0, chance, model.base)
+            chance = _chances(shared.value, batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(chance)], ["doc_id", "text_key", "score"])
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(score, "doc_id long, text_key long, score double")
+    return docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(score, "doc_id long, text_key long, score double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """The documents that score below the threshold, with the columns of ``docs``."""
+    """The documents that score below the threshold, with the columns of ``docs``; documents without letters and digits stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            ratio, words = _mean_ratios(model, batch.column(names.index("text")))
-            toxic = (words > 0) & (model.slope * ratio + model.intercept >= np.log(threshold / (1 - threshold)))
-            yield batch.filter(pa.array(~toxic))
+            characters = _mean_ratios(shared.value.ratios, batch.column(text))[1]
+            yield batch.filter(pa.array((_chances(shared.value, batch.column(text)) < threshold) | (characters == 0)))
 
-    names = docs.columns
     return docs.mapInArrow(keep, docs.schema)
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        label = batch.column("label").to_numpy()
-        keys = []
-        for part in slices(batch.column("text")):
-            word, doc, pair = _pairs(part)
-            keys.append((pair << 1) | label[part.first + doc])
-        key, n = np.unique(np.concatenate(keys) if keys else np.zeros(0, np.int64), return_counts=True)
-        toxic = key & 1
-        yield pa.RecordBatch.from_arrays([pa.array(key >> 1), pa.array(n * toxic), pa.array(n * (1 - toxic))], ["pair", "toxic", "ordinary"])
-
-
-def _pairs(part) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's number, its document, and its number together with that of the word before it."""
-    words = find_words(part, ALPHANUMERIC)
-    word = (words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    before = np.zeros(len(word), np.int64)
-    before[1:] = np.where(words.doc[1:] == words.doc[:-1], word[:-1], 0)
-    return word, words.doc, (before << WORD_BITS) | word
-
+def _byte_classes() -> np.ndarray:
+    """0 for white space and signs, one class for each letter in either case, one for digits, four for parts of other characters."""
+    table = np.zeros(256, np.uint32)
+    for k in range(26):
+        table[ord("A") + k] = table[ord("a") + k] = k + 1
+    table[ord("0") : ord("9") + 1] = 27
+    table[0xC0:] = 28
+    table[0x80:0xC0] = 29 + np.arange(0x40) % 3
+    return table
 
-def _sums(counts: DataFrame, word: F.Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word number: toxic and ordinary occurrences, and different pairs."""
-    found = counts.groupBy(word.alias("word")).agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.count("*").alias("pairs")).toArrow()
-    out = np.zeros((3, 1 << WORD_BITS))
-    out[:, found["word"].to_numpy()] = [found[name].to_numpy() for name in ("toxic", "ordinary", "pairs")]
-    return out[0], out[1], out[2]
 
+def _sequences(part: Slice) -> tuple[np.ndarray, np.ndarray]:
+    """The last ORDER characters at every letter or digit and just after each word, as numbers, and their documents."""
+    own = _byte_classes()[part.data]
+    doc = np.repeat(np.arange(len(part)), np.diff(part.bounds))
+    entry = own.copy()
+    for k in range(1, ORDER):
+        entry[k:] |= np.where(doc[k:] == doc[:-k], own[:-k], 0).astype(np.uint32) << np.uint32(BITS * k)
+    kept = own > 0
+    kept[1:] |= (own[:-1] > 0) & (doc[1:] == doc[:-1])
+    return entry[kept], doc[kept]
 
-def _smoothed(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    total = max(counts.sum(), 1)
-    return np.maximum(counts - DISCOUNT, 0) / total + max(DISCOUNT * (counts > 0).sum() / total, 1e-6) * shared
 
-
-def _mean_ratios(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        label = batch.column("label").to_numpy()
+        counts = np.zeros((2, ENTRIES), np.int64)
+        for part in slices(batch.column("text")):
+            entry, doc = _sequences(part)
+            toxic = label[part.first + doc] == 1
+            counts[0] += np.bincount(entry[~toxic], minlength=ENTRIES)
+            counts[1] += np.bincount(entry[toxic], minlength=ENTRIES)
+        own, entry = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(entry, pa.int32()), pa.array(own, pa.int32()), pa.array(counts[own, entry])], ["entry", "label", "n"])
+
+
+def _shared(seen: np.ndarray) -> np.ndarray:
+    """The chance of each last character after one character less, by the number of different characters before."""
+    before = seen.reshape(1 << BITS, -1).sum(axis=0).reshape(-1, 1 << BITS)
+    total = before.sum(axis=1, keepdims=True)
+    kinds = (before > 0).sum(axis=1, keepdims=True)
+    chance = (np.maximum(before - DISCOUNT, 0) + DISCOUNT * kinds / (1 << BITS)) / np.maximum(total, 1)
+    return np.where(total > 0, chance, 1 / (1 << BITS)).ravel()
+
+
+def _likelihood(counts: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The chance of each last character in one class; what the discount frees is spread as in ``shared``."""
+    own = counts.reshape(-1, 1 << BITS)
+    total = own.sum(axis=1, keepdims=True)
+    freed = np.where(total > 0, DISCOUNT * (own > 0).sum(axis=1, keepdims=True) / np.maximum(total, 1), 1)
+    backoff = np.tile(shared, 1 << BITS).reshape(own.shape)
+    return (np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1) + freed * backoff).ravel()
+
+
+def _mean_ratios(ratios: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The mean log-likelihood ratio of each text, and the number of characters it is the mean of."""
     ratio, count = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-    frequent = np.zeros(1 << 24, bool)
-    frequent[model.pairs * 0x9E3779B1 & 0xFFFFFF] = True
     for part in slices(texts):
-        word, doc, pair = _pairs(part)
-        value = model.words[word]
-        likely = np.flatnonzero(frequent[pair * 0x9E3779B1 & 0xFFFFFF])
-        if len(likely):
-            at = np.minimum(np.searchsorted(model.pairs, pair[likely]), len(model.pairs) - 1)
-            value[likely] += np.where(model.pairs[at] == pair[likely], model.pair_ratios[at], 0)
+        entry, doc = _sequences(part)
         own = slice(part.first, part.first + len(part))
         count[own] = np.bincount(doc, minlength=len(part))
-        ratio[own] = np.bincount(doc, weights=value, minlength=len(part))
+        ratio[own] = np.bincount(doc, weights=ratios[entry], minlength=len(part))
     return ratio / np.maximum(count, 1), count
 
 
-def _ratios(model: ToxicityModel, label: str):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(label), pa.array(_mean_ratios(model, batch.column("text"))[0])], ["label", "ratio"])
+def _signs(ratio: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """What the chance depends on: the mean ratio says the more, the longer the text is."""
+    return np.stack([ratio, ratio * length, length, np.ones(len(ratio))])
+
 
-    return find
+def _chances(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
+    ratio, count = _mean_ratios(model.ratios, texts)
+    logit = model.weights @ _signs(ratio, np.log(np.maximum(count, 1)))
+    return np.where(count > 0, 1 / (1 + np.exp(-np.clip(logit, -30, 30))), model.base)
 
 
-def _calibrate(model: ToxicityModel, ratio: np.ndarray, label: np.ndarray, n: np.ndarray) -> None:
-    """Fit the chance of a toxic label to the ratio by logistic regression (Newton steps, slightly regularised)."""
-    if not len(ratio):
-        return
-    center, scale = np.average(ratio, weights=n), max(1e-6, np.sqrt(np.average((ratio - np.average(ratio, weights=n)) ** 2, weights=n)))
-    x = np.stack([(ratio - center) / scale, np.ones(len(ratio))])
-    model.base = float((n @ label + 0.5) / (n.sum() + 1))
-    weights = np.array([1.0, np.log(model.base / (1 - model.base))])
-    for _ in range(50):
+def _calibrate(signs: np.ndarray, label: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights that turn the signs into the chance of a toxic label, and that label's share (logistic regression by Newton steps)."""
+    base = float((n @ label + 0.5) / (n.sum() + 1))
+    if not len(label):
+        return np.zeros(len(signs)), base
+    center = np.average(signs, axis=1, weights=n)
+    scale = np.maximum(np.sqrt(np.average((signs - center[:, None]) ** 2, axis=1, weights=n)), 1e-6)
+    center[-1], scale[-1] = 0, 1
+    x = (signs - center[:, None]) / scale[:, None]
+    weights = np.zeros(len(signs))
+    weights[-1] = np.log(base / (1 - base))
+    ridge = np.array([0.1] * (len(signs) - 1) + [1e-6])
+    for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
-        slope = x @ (n * (label - chance)) - 0.1 * weights * [1, 0]
-        curve = (x * (n * chance * (1 - chance))) @ x.T + np.diag([0.1, 1e-6])
-        step = np.linalg.solve(curve, slope)
-        weights = weights + step / max(1.0, np.abs(step).max())
-    model.slope, model.intercept = float(weights[0] / scale), float(weights[1] - weights[0] * center / scale)
+        slope = x @ (n * (label - chance)) - ridge * weights
+        step = np.linalg.solve((x * (n * chance * (1 - chance))) @ x.T + np.diag(ridge), slope)
+        weights = weights + step / max(1.0, float(np.abs(step).max()))
+    weights = weights / scale
+    weights[-1] -= weights[:-1] @ center[:-1]
+    return weights, base
