@@ -9,7 +9,8 @@ Pairs to count are found without comparing all documents.  Documents with equal
 sets are one node.  Two similar sets must share one of their rarest n-grams, and
 where that n-gram stands in both bounds their similarity.  Among the documents
 with such an n-gram each is first compared with the least changed one only; after
-that, pairs matter only if these links have not joined them already.  So a group
+that, pairs matter only if these links have not joined them already.  Bit patterns of
+the sets rule out most other pairs before n-grams are counted.  So a group
 of thousands of near copies costs about one comparison for each member, while any
 two documents that are similar enough still end up in one component.
 """
@@ -29,6 +30,8 @@ from keyfold.llm.words import NOT_SPACE, Slice, find_words, mix, rolling, slices
 
 #: n-grams are counted by this many bits of their hash; the counts only set the order.
 COUNT_BITS = 18
+#: Bits of the pattern that tells how far two sets differ at least.
+PATTERN_BITS = 2048
 #: Bits of an order key that hold how frequent the n-gram's bucket is.
 RANK_BITS = 8
 
@@ -52,40 +55,44 @@ def ngram_components(
     docs = docs.select("doc_id", text_key().alias("text_key"), "text")
     counts = _bucket_counts(docs, n)
     ranks = _ranks(counts)
-    rows = stored(docs.mapInArrow(_prefixes(n, percent, ranks), "doc_id long, text_key long, n_shingles long, node long, tokens array<long>"))
+    rows = stored(
+        docs.mapInArrow(
+            _prefixes(n, percent, ranks),
+            "doc_id long, text_key long, n_shingles long, node long, tokens array<long>, pattern array<long>",
+        )
+    )
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    prefixes = (
-        rows.where("tokens is not null")
-        .select("node", F.col("n_shingles").alias("size"), F.posexplode("tokens").alias("place", "token"))
-        .distinct()
-    )
+    # A node's n-grams may come from several tasks; of equal neighbours the last stays, if other nodes have the n-gram.
     by_token = Window.partitionBy("token").orderBy("place", "node")
     shared = stored(
-        prefixes.withColumn("hub", F.first(F.struct("node", "place", "size")).over(by_token))
-        .withColumn("following", F.lead("node").over(by_token))
-        .where("following is not null or hub.node <> node")
-        .drop("following")
+        rows.where("tokens is not null")
+        .select("node", F.col("n_shingles").alias("size"), F.posexplode("tokens").alias("place", "token"))
+        .withColumns({"first": F.first("node").over(by_token), "next": F.lead("node").over(by_token)})
+        .where("not node <=> next and (first <> node or next is not null)")
+        .drop("first", "next")
     )
 
-    sets = _set_reader(docs, rows, n, ranks, _cuts(counts, ranks, fragments))
-    near = _may_link("place", "size", "hub.place", "hub.size", percent)
-    first = stored(_links(shared.where(f"node <> hub.node and {near}").select("node", F.col("hub.node").alias("other")), sets, percent))
-    joined = small_side(stored(connected_components(first)))
-
-    placed = shared.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = placed.withColumn("hub_root", F.first("root").over(by_token))
-    outside = placed.where("root <> hub_root").select(
+    check = _Checker(docs, rows, n, percent, ranks, _cuts(counts, ranks, fragments))
+    links, placed = None, shared.withColumn("root", F.col("node"))
+    for turn in range(2):
+        # Each document is compared with one other only: the least changed, then that of another component.
+        order = ["place", "node"] if turn == 0 else [F.xxhash64("root"), "place", "node"]
+        hub = F.first(F.struct("node", "place", "size", "root")).over(Window.partitionBy("token").orderBy(*order))
+        pairs = placed.withColumn("hub", hub).where(f"root <> hub.root and {_may_link('place', 'size', 'hub.place', 'hub.size', percent)}")
+        found = check.links(pairs.select("node", F.col("hub.node").alias("other")))
+        links = found if links is None else links.union(found)
+        roots = small_side(stored(connected_components(links)))
+        placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    placed = placed.withColumn("main", F.first("root").over(by_token))
+    outside = placed.where("root <> main").select(
         "token", F.col("node").alias("other"), F.col("place").alias("place2"), F.col("size").alias("size2"), F.col("root").alias("root2")
     )
-    rest = (
-        placed.join(outside, "token")
-        .where(F.expr("root <> root2 and (root = hub_root or node < other) and " + _may_link("place", "size", "place2", "size2", percent)))
-        .select("node", "other")
-    )
-    second = _links(rest, sets, percent)
-    roots = connected_components(first.union(second))
+    apart = "root <> root2 and (root = main or node < other) and " + _may_link("place", "size", "place2", "size2", percent)
+    rest = placed.join(outside, "token").where(apart).select("node", "other")
+    roots = connected_components(links.union(check.links(rest)))
 
     members = nodes.join(roots, "node", "left")
     least = members.groupBy(F.coalesce("root", "node").alias("root")).agg(F.min("doc_id").alias("component_id"))
@@ -193,7 +200,7 @@ def _prefixes(n: int, percent: int, ranks: np.ndarray):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a node's n-grams are sent once from each task
         for batch in batches:
-            sizes, nodes, tokens = [], [], []
+            sizes, nodes, tokens, patterns = [], [], [], []
             for part in slices(batch.column("text")):
                 grams, lengths, at = _sets(part, n)
                 keys = _ordered(grams, ranks)
@@ -206,11 +213,21 @@ def _prefixes(n: int, percent: int, ranks: np.ndarray):
                     if size and node not in seen:
                         seen.add(node)
                         tokens.append(own[: size - -(-percent * size // 100) + 1].view(np.int64))
+                        odd = np.bincount((own & np.uint64(PATTERN_BITS - 1)).astype(np.int64), minlength=PATTERN_BITS) & 1
+                        patterns.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                     else:
                         tokens.append(None)
+                        patterns.append(None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(tokens, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n_shingles", "node", "tokens"],
+                [
+                    batch.column("doc_id"),
+                    batch.column("text_key"),
+                    pa.array(sizes, pa.int64()),
+                    pa.array(nodes, pa.int64()),
+                    pa.array(tokens, pa.list_(pa.int64())),
+                    pa.array(patterns, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "text_key", "n_shingles", "node", "tokens", "pattern"],
             )
 
     return find
@@ -227,9 +244,49 @@ def _may_link(place: str, size: str, place2: str, size2: str, percent: int) -> s
     return f"100 * least({left}, {right}) >= {percent} * ({place} + {place2} + greatest({left}, {right}))"
 
 
-def _set_reader(docs: DataFrame, rows: DataFrame, n: int, ranks: np.ndarray, cuts: np.ndarray):
-    """A function that gives the sets of chosen nodes, as a row for each fragment."""
+class _Checker:
+    """Counts how many n-grams the sets of two nodes share."""
+
+    def __init__(self, docs: DataFrame, rows: DataFrame, n: int, percent: int, ranks: np.ndarray, cuts: np.ndarray):
+        self.docs, self.rows, self.percent = docs, rows, percent
+        self.read = _fragments(n, ranks, cuts)
 
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """Those pairs (node, other) whose shared n-grams, summed over the fragments, are enough, as a and b."""
+        pairs = stored(self._close(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()))
+        sets = stored(self._sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
+        left = sets.select(F.col("node").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("tokens").alias("tokens_a"))
+        right = sets.select(F.col("node").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("tokens").alias("tokens_b"))
+        partial = (
+            pairs.join(left, "a")
+            .join(right, ["b", "fragment"])
+            .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared"))
+        )
+        total = partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+        return stored(total.where(f"100 * shared >= {self.percent} * (size_a + size_b - shared)").select("a", "b"))
+
+    def _close(self, pairs: DataFrame) -> DataFrame:
+        """The pairs whose patterns allow enough shared n-grams: each differing bit stands for an n-gram that only one has."""
+        pairs = small_side(stored(pairs))
+        known = self.rows.where("pattern is not null")
+        for end in ("a", "b"):
+            own = known.select(F.col("node").alias(end), F.col("n_shingles").alias(f"size_{end}"), F.col("pattern").alias(f"pattern_{end}"))
+            pairs = own.join(pairs, end)
+        differ = F.aggregate(
+            F.zip_with("pattern_a", "pattern_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits
+        )
+        return pairs.where(differ * (100 + self.percent) <= (F.col("size_a") + F.col("size_b")) * (100 - self.percent)).select("a", "b").distinct()
+
+    def _sets(self, nodes: DataFrame) -> DataFrame:
+        """The n-grams of these nodes, a row for each fragment, read again from one document each."""
+        source = self.rows.join(small_side(stored(nodes)), "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"))
+        source = small_side(stored(source.select("node", F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("key"))))
+        same = (self.docs["text_key"] == source["key"]) & self.docs["doc_id"].eqNullSafe(source["id"])
+        texts = self.docs.join(source, same).select("node", "text")
+        return texts.mapInArrow(self.read, "node long, fragment int, size long, tokens array<long>").dropDuplicates(["node", "fragment"])
+
+
+def _fragments(n: int, ranks: np.ndarray, cuts: np.ndarray):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, fragment, size, tokens = [], [], [], []
@@ -252,27 +309,4 @@ def _set_reader(docs: DataFrame, rows: DataFrame, n: int, ranks: np.ndarray, cut
                 ["node", "fragment", "size", "tokens"],
             )
 
-    def read(nodes: DataFrame) -> DataFrame:
-        source = rows.join(nodes, "node").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("at"))
-        source = small_side(stored(source.select("node", F.col("at.doc_id").alias("id"), F.col("at.text_key").alias("key"))))
-        texts = docs.join(source, (docs["text_key"] == source["key"]) & docs["doc_id"].eqNullSafe(source["id"]))
-        return texts.select("node", "text").mapInArrow(find, "node long, fragment int, size long, tokens array<long>").dropDuplicates(["node", "fragment"])
-
-    return read
-
-
-def _links(pairs: DataFrame, sets, percent: int) -> DataFrame:
-    """Those pairs of nodes whose shared n-grams, summed over the fragments, are enough."""
-    pairs = stored(pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    found = stored(sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
-    left = found.select(F.col("node").alias("a"), "fragment", F.col("size").alias("size_a"), F.col("tokens").alias("tokens_a"))
-    right = found.select(F.col("node").alias("b"), "fragment", F.col("size").alias("size_b"), F.col("tokens").alias("tokens_b"))
-    return (
-        pairs.join(left, "a")
-        .join(right, ["b", "fragment"])
-        .select("a", "b", "size_a", "size_b", F.size(F.array_intersect("tokens_a", "tokens_b")).alias("shared"))
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.sum("shared").alias("shared"))
-        .where(f"100 * shared >= {percent} * (size_a + size_b - shared)")
-        .select("a", "b")
-    )
+    return find
