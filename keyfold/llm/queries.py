@@ -17,6 +17,7 @@ from keyfold.llm.personal_data import KINDS, find_personal_data
 from keyfold.llm.quality import fit_quality, score_quality
 from keyfold.llm.secrets import KINDS as SECRET_KINDS, find_secrets, fit_secrets, labelled_candidates
 from keyfold.llm.sharding import balanced_shards
+from keyfold.llm.tables import small_side, stored
 from keyfold.llm.toxicity import fit_toxicity, score_toxicity
 from keyfold.sources.tables import load
 
@@ -36,7 +37,7 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_ou
     """Texts with their labels, without the fold that is held out and without contradictory labels."""
     own = labels.where(F.col(label).isNotNull() & (_fold(folds) != held_out)).groupBy("doc_id")
     own = own.agg(F.min(label).alias(label), F.max(label).alias("most")).where(F.col(label) == F.col("most"))
-    return docs.select("doc_id", "text").join(own.select("doc_id", label), "doc_id")
+    return docs.select("doc_id", "text").join(small_side(stored(own.select("doc_id", label))), "doc_id")
 
 
 def _fold(folds: int) -> F.Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, functions as F
 from keyfold.session import work_path
 
 #: Most rows of a few numbers each that a join sends to every executor; larger tables are shuffled.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def stored(df: DataFrame) -> DataFrame:
