@@ -158,7 +158,7 @@ def _cut(text: F.Column, spans: F.Column) -> F.Column:
     starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
     ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text).cast("long")))
 
-    def piece(start: F.Column, k: F.Column) -> F.Column:
-        return F.substring(data, (start + 1).cast("int"), (ends[k] - start).cast("int")).cast("string")
+    def piece(start: F.Column, end: F.Column) -> F.Column:
+        return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
 
-    return F.when(spans.isNotNull(), F.array_join(F.transform(starts, piece), ""))
+    return F.when(spans.isNotNull(), F.array_join(F.zip_with(starts, ends, piece), ""))
