@@ -111,13 +111,15 @@ def _chunks(again: np.ndarray | None = None):
                     continue
                 ends, hard = _lines(part)
                 starts = np.concatenate([[0], ends[:-1]])
-                lines = span_hashes(part.data, starts, ends)
+                inked = np.maximum.accumulate(np.where(NOT_SPACE[part.data], np.arange(1, len(part.data) + 1), 0))
+                lines = span_hashes(part.data, starts, np.maximum(inked[ends - 1], starts))
                 before = np.where(np.concatenate([[True], hard[:-1]]), np.uint64(0), np.roll(lines, 1))  # a line break starts anew
                 pair = mix(before * np.uint64(3) + lines)
                 last = np.flatnonzero(hard | (pair & np.uint64(1) == 0))
                 end = ends[last]
                 start = np.concatenate([[0], end[:-1]])
-                hashes = span_hashes(part.data, start, end).view(np.int64)
+                close = np.maximum(inked[end - 1], start)  # white space at a chunk's end is cut with it but not compared
+                hashes = span_hashes(part.data, start, close).view(np.int64)
                 if again is None:
                     value, n = np.unique(hashes, return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.nulls(len(value), pa.int64()), pa.array(value), pa.array(n)], ["doc_id", "hash", "again"])
@@ -144,7 +146,7 @@ def _chunks(again: np.ndarray | None = None):
                         pa.array(words[keep], pa.int32()),
                         pa.array(start[keep] - base),
                         pa.array(end[keep] - base),
-                        pa.array([text[a:b] for a, b in zip(start[keep].tolist(), end[keep].tolist(), strict=True)], pa.binary()),
+                        pa.array([text[a:b] for a, b in zip(start[keep].tolist(), close[keep].tolist(), strict=True)], pa.binary()),
                     ],
                     ["doc_id", "text_key", "hash", "place", "first", "lines", "words", "start", "end", "bytes"],
                 )

@@ -22,7 +22,7 @@ _SEED = 11
 
 
 def fit_quality(docs: DataFrame, label: str = "quality", sample: int = 4_000, epochs: int = 5, rate: float = 40.0) -> np.ndarray:
-    """Train on at most ``sample`` labelled documents, those with the smallest text hashes.
+    """Train on at most ``sample`` different labelled texts, those with the smallest hashes.
 
     ``docs`` has text and the label, 1 for good and 0 for bad; rows without label or
     text are passed over.  Returns for each feature how far it moves the score: the
@@ -30,7 +30,9 @@ def fit_quality(docs: DataFrame, label: str = "quality", sample: int = 4_000, ep
     entry is the score of a document without features.
     """
     known = docs.where(F.col(label).isin(0, 1) & F.col("text").isNotNull())
-    chosen = known.select(F.xxhash64("text").alias("order"), F.col(label).cast("int").alias("label"), "text").orderBy("order", "label").limit(sample)
+    known = known.select(F.xxhash64("text").alias("order"), F.col(label).cast("int").alias("label"), "text")
+    last = known.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    chosen = known.where(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).orderBy("order")
     found = chosen.mapInArrow(_bags, "label int, feature array<int>, weight array<float>").toArrow()
     bags = [
         (int(y), f.values.to_numpy(), w.values.to_numpy())
