@@ -185,14 +185,18 @@ def write_relational_tables(split: DataFrame, root: str) -> dict[str, str]:
 # -- estimates for dashboards at scale ------------------------------------------
 
 
-def approx_daily_customers(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct ordering customers per day by HyperLogLog++ (1% standard error)."""
+def approx_distinct(column: str) -> F.Column:
+    """Number of distinct values by a theta sketch: exact up to about 16,000, within about 1% above."""
+    sketch = F.theta_sketch_agg(column, 14)
+    return F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+
+
+def approx_daily_customers(rows: DataFrame) -> DataFrame:
+    """Estimated distinct ordering customers per day."""
     orders = order_view(rows).where(
         F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()
     )
-    return orders.groupBy("order_date").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("customers")
-    )
+    return orders.groupBy("order_date").agg(approx_distinct("customer_id").alias("customers"))
 
 
 def approx_order_total_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from keyfold.functions.dates import as_instant
 from keyfold.operators import changes, reports
+from keyfold.operators.analytics import approx_distinct
 from keyfold.operators.asof import asof_last
 from keyfold.operators.entities import snapshot_rows
 from keyfold.schemas import ORDER_ITEM
+from keyfold.session import work_path
 from keyfold.sources.tables import load
 from keyfold.streaming import versions
 
 # Default window of the net-change job.
 NET_WINDOW = (_dt.datetime(2025, 11, 10), _dt.datetime(2025, 11, 20))
-# Counts below this are always computed exactly by the estimated item count.
-EXACT_BELOW = 2000
 
 
 def _writes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,17 +38,16 @@ def capture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_item_writes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The Item table after every write request.
 
-    With ``out_root`` the table is written as a new version, made visible in one step.
+    ``out_root`` is a fresh folder in the shared work space unless given: the table is written as a new version, made visible in one step.
     """
     table = changes.apply_item_writes(_writes(spark, tables_dir))
-    if out_root is not None:
-        versions.publish_next(table, out_root)
-    return table
+    out_root = out_root or work_path(spark, "apply_item_writes")
+    return spark.read.parquet(versions.publish_next(table, out_root))
 
 
 def live_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of items present after all writes."""
-    return reports.count_non_null(apply_item_writes(spark, tables_dir), "itemId")
+    return reports.count_non_null(changes.apply_item_writes(_writes(spark, tables_dir)), "itemId")
 
 
 def item_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,15 +55,11 @@ def item_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.insert_item_count(capture_changes(spark, tables_dir))
 
 
-def approx_item_count_incremental(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
-) -> DataFrame:
-    """The change-based catalog count, estimated by HyperLogLog++ at scale.
+def approx_item_count_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change-based catalog count from one theta sketch.
 
-    The estimate has a 1% standard error and takes one pass over the change
-    records.  Below ``EXACT_BELOW`` the exact distinct count is taken instead;
-    it is cheap there, because few distinct ids collapse in the map-side
-    partial aggregation.
+    The sketch is exact up to about 16,000 ids and within about 1% above that,
+    and takes one pass over the change records.
     """
     records = capture_changes(spark, tables_dir)
     inserts = reports.exclude_old_image_rows(
@@ -72,11 +67,7 @@ def approx_item_count_incremental(
             F.col("NewImage.itemId").alias("new_id"), F.col("OldImage.itemId").alias("old_id")
         )
     )
-    estimate = inserts.agg(F.approx_count_distinct("new_id", rsd).alias("n")).first()["n"]
-    if estimate < EXACT_BELOW:
-        return reports.count_distinct(inserts, "new_id")
-    # Large counts: the estimate from the single pass above is the answer.
-    return spark.createDataFrame([(int(estimate),)], "total_items bigint")
+    return inserts.agg(approx_distinct("new_id").alias("total_items"))
 
 
 def net_item_changes_in_window(
@@ -107,16 +98,15 @@ def merge_item_changes(spark: SparkSession, tables_dir: str, out_root: str | Non
     """The item snapshot with every item's changes merged in.
 
     Merging is idempotent (the last record per item decides), so merging the
-    same batch again changes nothing.  With ``out_root`` the merged table is
+    same batch again changes nothing.  ``out_root`` is a fresh folder in the shared work space unless given: the merged table is
     written as a new version, made visible in one step.
     """
     items = snapshot_rows(load(spark, tables_dir, "item_snapshot")).where(
         F.col("itemId").isNotNull()
     )
     merged = merge_changes_into(items, capture_changes(spark, tables_dir))
-    if out_root is not None:
-        versions.publish_next(merged, out_root)
-    return merged
+    out_root = out_root or work_path(spark, "merge_item_changes")
+    return spark.read.parquet(versions.publish_next(merged, out_root))
 
 
 def item_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

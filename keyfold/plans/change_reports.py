@@ -19,6 +19,7 @@ from keyfold.operators import changes, history, reports
 from keyfold.operators.asof import running_max_before
 from keyfold.operators.entities import new_images, snapshot_rows
 from keyfold.schemas import CUSTOMER_ORDER, ORDER_ITEM
+from keyfold.session import work_path
 from keyfold.sources.tables import load
 from keyfold.streaming import versions
 
@@ -122,13 +123,12 @@ def compact_change_log(
 ) -> DataFrame:
     """The log with each key's history up to the cut-off folded into one record.
 
-    With ``out_root`` the compacted log is written as a new version; the old
+    ``out_root`` is a fresh folder in the shared work space unless given: the compacted log is written as a new version; the old
     log stays readable until the new version is complete.
     """
     compacted = changes.compact_change_log(_log(spark, tables_dir), KEYS, cutoff)
-    if out_root is not None:
-        versions.publish_next(compacted, out_root)
-    return compacted
+    out_root = out_root or work_path(spark, "compact_change_log")
+    return spark.read.parquet(versions.publish_next(compacted, out_root))
 
 
 def change_kind() -> F.Column:

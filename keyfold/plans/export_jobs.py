@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.dates import EPOCH
 from keyfold.operators import changes, history
 from keyfold.schemas import CUSTOMER_ORDER
+from keyfold.session import work_path
 from keyfold.sources import catalog, export_files, exports
 from keyfold.sources.tables import load
 
@@ -58,14 +59,14 @@ def validate_manifests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_full_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Decoded rows of every full-export data line, rejected lines flagged.
 
-    With ``out_root`` valid rows are stored as a table per source table and
+    ``out_root`` is a fresh folder in the shared work space unless given: valid rows are stored as a table per source table and
     export id, and rejected lines go to a quarantine with their location.
     """
     decoded = exports.decode_full_export(_lines(spark, tables_dir))
-    if out_root is not None:
-        staged = decoded.persist()
-        exports.store_decoded(staged, out_root, ["table_name", "export_id"])
-        staged.unpersist()
+    out_root = out_root or work_path(spark, "ingest_full_export")
+    staged = decoded.persist()
+    exports.store_decoded(staged, out_root, ["table_name", "export_id"])
+    staged.unpersist()
     return decoded
 
 
@@ -74,17 +75,17 @@ def ingest_incremental_export(
 ) -> DataFrame:
     """Decoded change records of the shared incremental folders, rejected lines flagged.
 
-    With ``out_root`` the records are stored in the change table partitioned
+    ``out_root`` is a fresh folder in the shared work space unless given: the records are stored in the change table partitioned
     by table and export id (a rerun over the same files replaces, never
     duplicates, their rows), with rejected lines in a quarantine.
     """
     lines = _lines(spark, tables_dir)
     markers = exports.discover_exports(_objects(spark, tables_dir)).where(F.col("known"))
     decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
-    if out_root is not None:
-        staged = decoded.persist()
-        exports.store_decoded(staged, out_root, ["table_name", "export_id"])
-        staged.unpersist()
+    out_root = out_root or work_path(spark, "ingest_incremental_export")
+    staged = decoded.persist()
+    exports.store_decoded(staged, out_root, ["table_name", "export_id"])
+    staged.unpersist()
     return decoded
 
 
@@ -105,15 +106,15 @@ def daily_export_full(
 ) -> DataFrame:
     """CustomerOrder as it stood at ``at`` (the whole log when None), as exported rows.
 
-    With ``out_root`` the rows are also written as a full export with its
+    ``out_root`` is a fresh folder in the shared work space unless given: the rows are also written as a full export with its
     marker; an existing export is never overwritten.
     """
     rows = changes.state_as_of(load(spark, tables_dir, "order_log"), list(CUSTOMER_ORDER.keys), at)
-    if out_root is not None:
-        export_id = export_id or f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
-        export_files.write_full_export(
-            rows, out_root, CUSTOMER_ORDER.name, export_id, [f.name for f in CUSTOMER_ORDER.row.fields]
-        )
+    out_root = out_root or work_path(spark, "daily_export_full")
+    export_id = export_id or f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
+    export_files.write_full_export(
+        rows, out_root, CUSTOMER_ORDER.name, export_id, [f.name for f in CUSTOMER_ORDER.row.fields]
+    )
     return rows
 
 
@@ -122,7 +123,7 @@ def daily_export_incremental(
 ) -> DataFrame:
     """Netted change records of every valid incremental CustomerOrder run.
 
-    With ``out_root`` all runs' records are appended to the shared data folder
+    ``out_root`` is a fresh folder in the shared work space unless given: all runs' records are appended to the shared data folder
     in one job and each run's marker is written after its files.
     """
     runs = load(spark, tables_dir, "export_runs")
@@ -130,13 +131,13 @@ def daily_export_incremental(
         load(spark, tables_dir, "order_log"), runs, list(CUSTOMER_ORDER.keys)
     )
     out = records.select("run_ts", "window_start", "PK", "SK", "OldImage", "NewImage")
-    if out_root is not None:
-        export_files.write_incremental_exports(
-            out.withColumn("export_id", export_id_for("run_ts", CUSTOMER_ORDER.name)),
-            out_root,
-            CUSTOMER_ORDER.name,
-            list(CUSTOMER_ORDER.keys),
-        )
+    out_root = out_root or work_path(spark, "daily_export_incremental")
+    export_files.write_incremental_exports(
+        out.withColumn("export_id", export_id_for("run_ts", CUSTOMER_ORDER.name)),
+        out_root,
+        CUSTOMER_ORDER.name,
+        list(CUSTOMER_ORDER.keys),
+    )
     return out
 
 

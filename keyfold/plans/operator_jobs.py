@@ -8,6 +8,7 @@ writes against the catalog, and the export scans and writers.
 
 from __future__ import annotations
 
+import hashlib
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from keyfold.functions import dates, lines, names
 from keyfold.operators import changes, entities, reports
 from keyfold.operators.entities import new_images, snapshot_rows
 from keyfold.schemas import CUSTOMER_ORDER, ITEM
-from keyfold.session import work_path
+from keyfold.session import checkpoint_dir, work_path
 from keyfold.sources import catalog, export_files, exports, results
 from keyfold.sources.tables import load
 
@@ -82,11 +83,12 @@ def ensure_change_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = load(spark, tables_dir, "export_lines")
     markers = exports.discover_exports(load(spark, tables_dir, "export_objects")).where(F.col("known"))
     decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
-    root = work_path(spark, "change_tables")
+    source = hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
+    root = f"{checkpoint_dir(spark)}/change_tables/{source}"
     decoded.where(~F.col("rejected")).drop("rejected").hint("rebalance", "table_name", "export_id").write.partitionBy(
         "table_name", "export_id"
-    ).parquet(root)
-    return catalog.ensure_change_table(spark, "shop_changes", root, ["table_name", "export_id"])
+    ).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    return catalog.ensure_change_table(spark, f"shop_changes_{source}", root, ["table_name", "export_id"])
 
 
 def export_full(spark: SparkSession, tables_dir: str) -> DataFrame:

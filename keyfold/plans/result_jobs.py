@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.plans import snapshot_reports
+from keyfold.session import work_path
 from keyfold.sources import results
 from keyfold.sources.tables import load
 
@@ -15,14 +16,14 @@ from keyfold.sources.tables import load
 def publish_query_results(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """One typed, camel-case JSON object per result row of every execution.
 
-    With ``out_root`` each execution's objects are written as JSON lines into a
+    ``out_root`` is a fresh folder in the shared work space unless given: each execution's objects are written as JSON lines into a
     folder named by its execution id; failed executions write nothing.
     """
     decoded = results.decode_result_pages(
         load(spark, tables_dir, "result_pages"), load(spark, tables_dir, "result_columns")
     )
-    if out_root is not None:
-        results.write_json_lines(decoded.where(~F.col("failed")), out_root, ["execution_id"])
+    out_root = out_root or work_path(spark, "publish_query_results")
+    results.write_json_lines(decoded.where(~F.col("failed")), out_root, ["execution_id"])
     return decoded
 
 
@@ -31,11 +32,11 @@ def daily_earnings_json(
 ) -> DataFrame:
     """The all-days earnings report as the JSON objects the sink writes.
 
-    With ``out_root`` the objects are written as JSON lines into
+    ``out_root`` is a fresh folder in the shared work space unless given: the objects are written as JSON lines into
     ``out_root/<run id>``.
     """
     report = snapshot_reports.daily_earnings_all_days(spark, tables_dir)
     rendered = results.report_json(report, keep=["order_date"])
-    if out_root is not None:
-        results.write_json_lines(rendered, f"{out_root}/{run_id or uuid.uuid4().hex}")
+    out_root = out_root or work_path(spark, "daily_earnings_json")
+    results.write_json_lines(rendered, f"{out_root}/{run_id or uuid.uuid4().hex}")
     return rendered

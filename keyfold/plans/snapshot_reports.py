@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keyfold.functions.dates import as_date
 from keyfold.operators import analytics, reports
 from keyfold.operators.entities import snapshot_rows
+from keyfold.session import work_path
 from keyfold.sources.tables import load
 
 # Day the daily reports cover when the caller names none.
@@ -102,12 +103,12 @@ def orders_without_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_single_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """The single-table snapshot as typed customer, order and line rows.
 
-    With ``out_root`` they are also written as the tables customers, orders and
+    ``out_root`` is a fresh folder in the shared work space unless given: they are also written as the tables customers, orders and
     order_lines.
     """
     split = analytics.split_single_table(_rows(spark, tables_dir))
-    if out_root is not None:
-        analytics.write_relational_tables(split, out_root)
+    out_root = out_root or work_path(spark, "split_single_table")
+    analytics.write_relational_tables(split, out_root)
     return split
 
 

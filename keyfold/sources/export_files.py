@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path, on any file system that Spark reads, is a folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small metadata file (a manifest) in one step."""
     fs, p = _fs(spark, path)
