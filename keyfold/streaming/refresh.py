@@ -4,8 +4,8 @@ The completion markers in a bucket listing are read as a stream with a
 checkpoint, so each marker is handled once across restarts.  Every micro-batch
 handles all of its markers in the same Spark jobs - reports are grouped by
 ``(bucket, export_id)`` rather than computed in a loop per marker - and writes
-its outputs into partitions named by export id, so a replayed batch rewrites
-exactly the same files.
+its outputs into folders of its own, so a replayed batch rewrites exactly the
+same files.
 
 Full exports (:func:`refresh_full`): each marker's data files are decoded into
 that export's table, the table views are repointed to the newest export per
@@ -33,6 +33,7 @@ from keyfold.operators import reports
 from keyfold.operators.entities import customer_view, order_item_view, order_view
 from keyfold.schemas import LINE_STRUCT
 from keyfold.sources import catalog, exports
+from keyfold.sources.export_files import path_exists
 from keyfold.sources.results import report_json, write_json_lines
 
 REPORT_COLUMNS = [
@@ -158,15 +159,23 @@ def refresh_full(
 
 def _write_reports(out: DataFrame, root: str, batch_id: int) -> None:
     """Report rows of one micro-batch, then the same rows as JSON objects in folders
-    named by export id.
+    named by bucket and export id.
 
     ``out`` should be persisted: both writes read it, and the reports run once.
     A replayed batch has the same id and markers, so it overwrites exactly its
     own output.
     """
     out.write.mode("overwrite").parquet(f"{root}/reports/batch={batch_id}")
-    rendered = report_json(out.select(*REPORT_COLUMNS), keep=["export_id"])
-    write_json_lines(rendered.hint("rebalance", "export_id"), f"{root}/reports_json", ["export_id"])
+    rendered = report_json(out.select(*REPORT_COLUMNS), keep=["bucket", "export_id"])
+    write_json_lines(rendered.hint("rebalance", "bucket", "export_id"), f"{root}/reports_json", ["bucket", "export_id"])
+
+
+def latest_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The newest report rows of each export: a later micro-batch may have written an export's reports anew."""
+    path = f"{root}/reports"
+    written = spark.read.parquet(path)
+    newest = written.groupBy("bucket", "export_id").agg(F.max("batch").alias("batch"))
+    return written.join(newest, ["bucket", "export_id", "batch"]).select(*REPORT_COLUMNS)
 
 
 def repoint_views(spark: SparkSession, root: str) -> None:
@@ -293,38 +302,47 @@ def refresh_incremental(
 ) -> None:
     """For each completed incremental export: append its records, write change-based reports.
 
-    Marker ranks come from the listing as loaded for each micro-batch.
+    Markers may be listed in any order.  Records are stored once per data file and
+    never with a rank: which marker sees a file first is worked out from the listing as
+    loaded for each micro-batch.  A batch decodes every file listed up to its
+    newest marker that no other batch has stored, and writes the reports of
+    its own markers and of all later ones that were reported before.
     """
     spark = objects_stream.sparkSession
+    marker_key = ["bucket", "key"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = load_lines()
         ranked, file_rank = ranked_incremental_markers(load_objects(), lines)
-        batch_markers = ranked.join(
-            batch.where(F.col("known")).select("bucket", "key"), ["bucket", "key"], "left_semi"
-        ).cache()
-        horizon = batch_markers.groupBy("bucket", "table_name").agg(F.max("rank").alias("upto"))
-        # Only files first listed by this batch's markers are decoded; earlier
-        # files were stored by earlier batches.
-        files = file_rank.join(
-            batch_markers.select("bucket", "table_name", "rank"), ["bucket", "table_name", "rank"], "left_semi"
-        ).select("bucket", F.col("data_key").alias("key"), "rank")
-        decoded = exports.decode_incremental_export(
-            lines.join(files.select("bucket", "key"), ["bucket", "key"], "left_semi")
-        )
-        decoded = decoded.join(files, ["bucket", "key"]).where(~F.col("rejected"))
-        decoded.drop("rejected").hint("rebalance", "table_name", "bucket", "rank").write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "bucket", "rank").parquet(
-            f"{root}/changes"
-        )
-        records = spark.read.parquet(f"{root}/changes").join(
-            horizon, ["bucket", "table_name"]
-        ).where(F.col("rank") <= F.col("upto"))
-        out = incremental_reports(records, batch_markers, day).persist()
+        own = ranked.join(batch.where(F.col("known")).select(*marker_key), marker_key, "left_semi").cache()
+        own.select(*marker_key).write.mode("overwrite").parquet(f"{root}/markers/batch={batch_id}")
+        handled = spark.read.parquet(f"{root}/markers").select(*marker_key).distinct()
+        first = own.groupBy("bucket", "table_name").agg(F.min("rank").alias("from_rank"))
+        due = ranked.join(handled, marker_key, "left_semi").join(first, ["bucket", "table_name"])
+        due = due.where(F.col("rank") >= F.col("from_rank")).drop("from_rank").cache()
+        horizon = due.groupBy("bucket", "table_name").agg(F.max("rank").alias("upto"))
+        visible = file_rank.join(horizon, ["bucket", "table_name"]).where(F.col("rank") <= F.col("upto"))
+        visible = visible.select("bucket", F.col("data_key").alias("key"), "rank").cache()
+
+        others = [b for b in _stored_batches(spark, f"{root}/files") if b != batch_id]
+        missing = visible.select(*marker_key)
+        if others:
+            stored = spark.read.parquet(f"{root}/files").where(F.col("batch").isin(others))
+            missing = missing.join(stored.select(*marker_key), marker_key, "left_anti")
+        missing = missing.cache()
+        decoded = exports.decode_incremental_export(lines.join(missing, marker_key, "left_semi")).persist()
+        for folder, rows in (
+            ("changes", decoded.where(~F.col("rejected")).drop("rejected")),
+            ("quarantine", decoded.where(F.col("rejected")).select("bucket", "key", "line_no", "table_name")),
+            ("files", missing),
+        ):
+            rows.write.mode("overwrite").parquet(f"{root}/{folder}/batch={batch_id}")
+        schema = decoded.drop("rejected").schema
+        records = spark.read.schema(schema).parquet(f"{root}/changes").join(visible, marker_key)
+        out = incremental_reports(records, due, day).persist()
         _write_reports(out, root, batch_id)
-        out.unpersist()
-        batch_markers.unpersist()
+        for table in (out, decoded, missing, visible, due, own):
+            table.unpersist()
 
     q = (
         exports.discover_exports(objects_stream)
@@ -335,3 +353,9 @@ def refresh_incremental(
     )
     q.awaitTermination()
 
+
+def _stored_batches(spark: SparkSession, path: str) -> list[int]:
+    """The micro-batches that have stored their files under the path."""
+    if not path_exists(spark, path):
+        return []
+    return [r["batch"] for r in spark.read.parquet(path).select("batch").distinct().collect()]

@@ -75,3 +75,31 @@ def test_refresh_restart_neither_loses_nor_repeats(spark, sf0001, scratch_dir):
     a = sorted(map(repr, jobs.refresh_on_incremental_export(spark, sf0001, work_dir=inc_work).collect()))
     b = sorted(map(repr, jobs.refresh_on_incremental_export(spark, sf0001, work_dir=inc_work).collect()))
     assert a == b
+
+
+def test_markers_may_be_listed_in_any_order(spark, sf0001, scratch_dir):
+    """The listing arrives in three parts, newest and oldest markers mixed; a first part without any incremental marker."""
+    tables = f"{scratch_dir}/tables"
+    lines = spark.read.parquet(f"{sf0001}/export_lines.parquet")
+    lines.write.parquet(f"{tables}/export_lines.parquet")
+    objects = spark.read.parquet(f"{sf0001}/export_objects.parquet")
+    ranked, _ = refresh.ranked_incremental_markers(objects, lines)
+    late = ranked.select("bucket", "key", (F.col("rank") % 2).alias("part"))  # each second marker comes first
+    parts = objects.join(late, ["bucket", "key"], "left").withColumn("part", F.coalesce(F.col("part") + 1, F.lit(0)))
+    parts = parts.cache()
+    for part in range(3):
+        arrived = parts.where(F.col("part") == part).select(objects.columns)
+        arrived.coalesce(1).write.mode("append").parquet(f"{tables}/export_objects.parquet")
+        out = jobs.refresh_on_incremental_export(spark, tables, work_dir=f"{scratch_dir}/parts")
+        rows = sorted(map(repr, out.collect()))
+        assert bool(rows) == (part > 0)
+    whole = jobs.refresh_on_incremental_export(spark, sf0001, work_dir=f"{scratch_dir}/whole")
+    assert rows == sorted(map(repr, whole.collect()))
+
+
+def test_streams_read_folders_on_any_file_system(spark, sf0001, scratch_dir):
+    rows = spark.read.parquet(f"{sf0001}/order_log.parquet")
+    rows.repartition(3).write.parquet(f"{scratch_dir}/folder/order_log.parquet")
+    expected = sorted(map(repr, jobs.stream_change_counts(spark, sf0001).collect()))
+    for folder in (f"{scratch_dir}/folder", f"file://{scratch_dir}/folder"):
+        assert sorted(map(repr, jobs.stream_change_counts(spark, folder).collect())) == expected
