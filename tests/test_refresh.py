@@ -77,12 +77,12 @@ def test_refresh_restart_neither_loses_nor_repeats(spark, sf0001, scratch_dir):
     assert a == b
 
 
-def test_markers_may_be_listed_in_any_order(spark, sf0001, scratch_dir):
+def test_markers_may_be_listed_in_any_order(spark, sf001, scratch_dir):
     """The listing arrives in three parts, newest and oldest markers mixed; a first part without any incremental marker."""
     tables = f"{scratch_dir}/tables"
-    lines = spark.read.parquet(f"{sf0001}/export_lines.parquet")
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
     lines.write.parquet(f"{tables}/export_lines.parquet")
-    objects = spark.read.parquet(f"{sf0001}/export_objects.parquet")
+    objects = spark.read.parquet(f"{sf001}/export_objects.parquet")
     ranked, _ = refresh.ranked_incremental_markers(objects, lines)
     late = ranked.select("bucket", "key", (F.col("rank") % 2).alias("part"))  # each second marker comes first
     parts = objects.join(late, ["bucket", "key"], "left").withColumn("part", F.coalesce(F.col("part") + 1, F.lit(0)))
@@ -93,7 +93,7 @@ def test_markers_may_be_listed_in_any_order(spark, sf0001, scratch_dir):
         out = jobs.refresh_on_incremental_export(spark, tables, work_dir=f"{scratch_dir}/parts")
         rows = sorted(map(repr, out.collect()))
         assert bool(rows) == (part > 0)
-    whole = jobs.refresh_on_incremental_export(spark, sf0001, work_dir=f"{scratch_dir}/whole")
+    whole = jobs.refresh_on_incremental_export(spark, sf001, work_dir=f"{scratch_dir}/whole")
     assert rows == sorted(map(repr, whole.collect()))
 
 
