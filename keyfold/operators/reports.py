@@ -110,15 +110,21 @@ def top_k_by_total(groups: DataFrame, k: int = 1) -> DataFrame:
 
 
 def report_views(
-    rows: DataFrame, distinct: bool, by: Sequence[str] = ()
+    rows: DataFrame, day: _dt.date | str | None, distinct: bool, by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Customer, order and line views; distinct per view for change-based reports."""
+    """Customer, order and line views for a day's orders; distinct per view for change-based reports.
+
+    With a day, only its orders' lines and customers are made distinct, not every version ever written.
+    """
     customers, orders, lines = (
         customer_view(rows, by),
-        order_view(rows, by),
+        orders_on_day(order_view(rows, by), day),
         order_item_view(rows, by),
     )
     if distinct:
+        if day is not None:
+            lines = lines.join(orders.select(*by, "order_id"), [*by, "order_id"], "left_semi")
+            customers = customers.join(orders.select(*by, "customer_id"), [*by, "customer_id"], "left_semi")
         customers, orders, lines = (
             distinct_entity_rows(customers),
             distinct_entity_rows(orders),
@@ -139,8 +145,7 @@ def daily_earnings(
     line's own date and the customers play no part.  ``by`` columns (such as an
     export id) split the input into independent tables.
     """
-    _, orders, lines = report_views(rows, distinct, by)
-    orders = orders_on_day(orders, day)
+    _, orders, lines = report_views(rows, day, distinct, by)
     return sum_by_day(
         join_order_lines(orders.select(*by, "order_id", "order_date"), lines, by), by
     )
@@ -153,8 +158,7 @@ def order_contributions(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """Triples of an order, one of its lines and its customer row."""
-    customers, orders, lines = report_views(rows, distinct, by)
-    orders = orders_on_day(orders, day)
+    customers, orders, lines = report_views(rows, day, distinct, by)
     return join_order_customer(
         join_order_lines(orders, lines, by),
         customers.select(*by, "customer_id", F.col("name").alias("customer_name")),

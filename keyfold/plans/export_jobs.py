@@ -76,15 +76,15 @@ def ingest_incremental_export(
     """Decoded change records of the shared incremental folders, rejected lines flagged.
 
     ``out_root`` is a fresh folder in the shared work space unless given: the records are stored in the change table partitioned
-    by table and export id (a rerun over the same files replaces, never
-    duplicates, their rows), with rejected lines in a quarantine.
+    by table, bucket and data file, with rejected lines in a quarantine.  A rerun over the same files replaces, never
+    duplicates, their rows, also when the marker that gives them their export id arrived in between.
     """
     lines = _lines(spark, tables_dir)
-    markers = exports.discover_exports(_objects(spark, tables_dir)).where(F.col("known"))
-    decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
+    decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines))
     out_root = out_root or work_path(spark, "ingest_incremental_export")
     staged = decoded.persist()
-    exports.store_decoded(staged, out_root, ["table_name", "export_id"])
+    file = F.substring_index("key", "/", -1)
+    exports.store_decoded(staged.withColumn("data_file", file), out_root, ["table_name", "bucket", "data_file"])
     staged.unpersist()
     return decoded
 
@@ -124,7 +124,7 @@ def daily_export_incremental(
     """Netted change records of every valid incremental CustomerOrder run.
 
     ``out_root`` is a fresh folder in the shared work space unless given: all runs' records are appended to the shared data folder
-    in one job and each run's marker is written after its files.
+    in one job and each run's marker is written after its files.  A run without changes gets a marker that lists no file.
     """
     runs = load(spark, tables_dir, "export_runs")
     records = history.incremental_export_records(
@@ -132,11 +132,13 @@ def daily_export_incremental(
     )
     out = records.select("run_ts", "window_start", "PK", "SK", "OldImage", "NewImage")
     out_root = out_root or work_path(spark, "daily_export_incremental")
+    export_id = export_id_for("run_ts", CUSTOMER_ORDER.name).alias("export_id")
     export_files.write_incremental_exports(
-        out.withColumn("export_id", export_id_for("run_ts", CUSTOMER_ORDER.name)),
+        out.select("*", export_id),
         out_root,
         CUSTOMER_ORDER.name,
         list(CUSTOMER_ORDER.keys),
+        history.valid_windows(runs, CUSTOMER_ORDER.name).select(export_id),
     )
     return out
 

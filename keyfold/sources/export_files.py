@@ -110,10 +110,9 @@ def _relative(path: str, root: str) -> str:
 
 
 def _manifest_text(entries: list[dict], root: str) -> str:
-    return "".join(
-        json.dumps({"itemCount": e["lines"], "dataFileS3Key": _relative(e["path"], root)}) + "\n"
-        for e in entries
-    )
+    """A line for each data file; one empty line without any, as Spark's listings skip files of no bytes."""
+    lines = [json.dumps({"itemCount": e["lines"], "dataFileS3Key": _relative(e["path"], root)}) for e in entries]
+    return "\n".join(lines) + "\n"
 
 
 def full_export_lines(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -166,19 +165,27 @@ def write_full_export(
 
 
 def write_incremental_exports(
-    records: DataFrame, root: str, table: str, keys: Sequence[str]
+    records: DataFrame, root: str, table: str, keys: Sequence[str], exports: DataFrame | None = None
 ) -> dict[str, list[dict]]:
     """Append netted change records of many exports to the shared data folder in one
-    job, then write each export's marker (``records`` carry an ``export_id``)."""
+    job, then write each export's marker (``records`` carry an ``export_id``).
+
+    ``exports`` names the exports by ``export_id``, those without changes too; their
+    marker lists no file.  Left out, the exports are those that have records.
+    Exports that are complete already are left as they are, so a write that
+    stopped halfway is finished by running it again.  Returns the data files of
+    each export written now.
+    """
     spark = records.sparkSession
     base = f"{root.rstrip('/')}/{table}/AWSDynamoDB"
-    ids = [r["export_id"] for r in records.select("export_id").distinct().collect()]
-    for export_id in ids:
-        if _completed(spark, f"{base}/{export_id}"):
-            raise FileExistsError(f"export {export_id} of {table} already exists")
+    named = records if exports is None else exports
+    every = [r["export_id"] for r in named.select("export_id").distinct().collect()]
+    ids = [i for i in every if not _completed(spark, f"{base}/{i}")]
+    if not ids:
+        return {}
     for export_id in ids:
         _start(spark, f"{base}/{export_id}")
-    lines = change_record_lines(records, keys, carry=["export_id"])
+    lines = change_record_lines(records.where(F.col("export_id").isin(ids)), keys, carry=["export_id"])
     entries = write_ion_files(spark, lines, f"{base}/data", group="export_id")
     by_export: dict[str, list[dict]] = {i: [] for i in ids}
     for e in entries:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from builders import customer, line, log_df, order, ts
 from keyfold.operators import changes, history, reports
 from keyfold.operators.entities import new_images
+from keyfold.plans import export_jobs
 from keyfold.sources import export_files, exports
 from oracle import canon
 
@@ -86,3 +87,33 @@ def test_change_based_reports_equal_snapshot_reports_on_insert_only_log(spark):
     day = "2024-03-01"
     assert reports.daily_earnings(images, day, distinct=True).collect() == reports.daily_earnings(state, day).collect()
     assert reports.top_order(images, day, distinct=True).collect() == reports.top_order(state, day).collect()
+
+
+def test_interrupted_incremental_exports_are_finished_by_a_rerun(spark, scratch_dir):
+    image = order("o1", "c1", "2024-03-01T10:00:00.000Z")
+    records = changes.net_changes(
+        log_df(spark, [(ts("2024-03-01 12:00:00"), 1, None, image)]), ["PK", "SK"], ts("2024-03-01 00:00:00"), ts("2024-03-02 00:00:00")
+    )
+    records = records.crossJoin(spark.createDataFrame([("e1",), ("e2",)], "export_id string"))
+    named = spark.createDataFrame([("e1",), ("e2",), ("quiet",)], "export_id string")
+    root = os.path.join(scratch_dir, "bucket")
+    first = export_files.write_incremental_exports(records.where("export_id = 'e1'"), root, "CustomerOrder", ["PK", "SK"])
+    rest = export_files.write_incremental_exports(records, root, "CustomerOrder", ["PK", "SK"], named)
+    assert (sorted(first), sorted(rest), rest["quiet"]) == (["e1"], ["e2", "quiet"], [])
+    assert export_files.write_incremental_exports(records, root, "CustomerOrder", ["PK", "SK"], named) == {}
+    found = exports.discover_exports(export_files.list_export_objects(spark, root, "b"))
+    assert sorted(r.export_id for r in found.collect()) == ["e1", "e2", "quiet"]
+    assert exports.decode_incremental_export(export_files.read_export_lines(spark, root, "b")).count() == 2
+
+
+def test_records_are_stored_once_when_their_marker_arrives_later(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf0001, "export_lines.parquet"))
+    tables, store = os.path.join(scratch_dir, "tables"), os.path.join(scratch_dir, "changes")
+    lines.where("key not like '%manifest-files.json'").write.parquet(f"{tables}/early/export_lines.parquet")
+    export_jobs.ingest_incremental_export(spark, f"{tables}/early", store)
+    assert spark.read.parquet(f"{store}/rows").where("export_id is not null").count() == 0
+    decoded = export_jobs.ingest_incremental_export(spark, sf0001, store).where("not rejected")
+    stored = spark.read.parquet(f"{store}/rows")
+    fields = ["bucket", "key", "line_no", "export_id"]
+    assert stored.where("export_id is not null").count() > 0
+    assert sorted(map(repr, stored.select(fields).collect())) == sorted(map(repr, decoded.select(fields).collect()))
