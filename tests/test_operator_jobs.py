@@ -84,8 +84,9 @@ def test_replace_snapshot_table_shows_the_newest_export(spark, sf001):
     assert _rows(got, ["bucket", *FIELDS]) == _rows(wanted, ["bucket", *FIELDS])
 
 
-def test_change_table_created_once_holds_every_record(spark, sf001):
-    table = job("ensure_change_table")(spark, sf001)
-    lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
-    assert table.count() == exports.decode_incremental_export(lines).where(~F.col("rejected")).count()
-    assert spark.catalog.tableExists("shop_changes")
+def test_each_source_has_one_change_table_with_every_record(spark, sf001, sf0001):
+    for folder in (sf001, sf0001, sf001):
+        table = job("ensure_change_table")(spark, folder)
+        lines = spark.read.parquet(f"{folder}/export_lines.parquet")
+        assert table.count() == exports.decode_incremental_export(lines).where(~F.col("rejected")).count()
+    assert len([t for t in spark.catalog.listTables() if t.name.startswith("shop_changes_")]) == 2
