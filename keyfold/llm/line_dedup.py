@@ -64,8 +64,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     again = bit_filter(counted, "hash", FILTER_BITS)
     found = stored(
         docs.mapInArrow(
-            _chunks(again),
-            "doc_id long, text_key long, hash long, place int, first boolean, lines int, words int, start long, end long, bytes binary",
+            _chunks(again, min_words),
+            "doc_id long, text_key long, hash long, place int, long_run boolean, first boolean, lines int, words int, start long, end long, bytes binary",
         )
     )
     # Grouping by the bytes themselves compares them; a hash that different bytes share is left alone.
@@ -75,8 +75,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
         .agg(F.count("*").alias("texts"), F.sum("n").alias("n"), F.min("holder").alias("holder"))
         .where("texts = 1 and n > 1")
     )
-    places = found.drop("bytes").dropDuplicates(["doc_id", "text_key", "place"])
-    places = places.join(small_side(stored(repeated.select("hash", "holder"))), "hash")
+    places = found.where("long_run").drop("bytes", "long_run").join(small_side(stored(repeated.select("hash", "holder"))), "hash")
+    # Sent by document once, for this step and the windows below.
+    places = places.drop("hash").repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "place"])
 
     document = Window.partitionBy("doc_id", "text_key")
     runs = places.withColumn("run", F.col("place") - F.row_number().over(document.orderBy("place")))
@@ -101,8 +102,12 @@ def _lines(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return ends + 1, hard[ends]
 
 
-def _chunks(again: np.ndarray | None = None):
-    """Hashes of all chunks, summed within a batch; or all of those that pass the filter ``again``."""
+def _chunks(again: np.ndarray | None = None, min_words: int = 0):
+    """Hashes of all chunks, summed within a batch; or all of those that pass the filter ``again``.
+
+    The filter lets every repeated chunk pass, so a run of repeated chunks lies within a run of
+    passing ones.  ``long_run`` tells whether that one is long enough to hold a passage.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,6 +137,11 @@ def _chunks(again: np.ndarray | None = None):
                 first = np.ones(len(end), bool)
                 first[order[1:]] = (hashes[order[1:]] != hashes[order[:-1]]) | (doc[order[1:]] != doc[order[:-1]])
                 keep = np.flatnonzero(passes(again, hashes))
+                begins = np.ones(len(keep), bool)
+                begins[1:] = (np.diff(keep) > 1) | (np.diff(doc[keep]) > 0)
+                run = np.cumsum(begins) - 1
+                run_words, run_lines = np.bincount(run, words[keep]), np.bincount(run, size[keep])
+                long_run = run_words >= np.where(run_lines > 1, min(min_words, LONG_LINE), LONG_LINE)
                 text = part.data.tobytes()
                 source = pa.array(part.first + doc[keep])
                 base = part.bounds[doc[keep]]
@@ -141,6 +151,7 @@ def _chunks(again: np.ndarray | None = None):
                         batch.column("text_key").take(source),
                         pa.array(hashes[keep]),
                         pa.array(place[keep], pa.int32()),
+                        pa.array(long_run[run]),
                         pa.array(first[keep]),
                         pa.array(size[keep], pa.int32()),
                         pa.array(words[keep], pa.int32()),
@@ -148,7 +159,7 @@ def _chunks(again: np.ndarray | None = None):
                         pa.array(end[keep] - base),
                         pa.array([text[a:b] for a, b in zip(start[keep].tolist(), close[keep].tolist(), strict=True)], pa.binary()),
                     ],
-                    ["doc_id", "text_key", "hash", "place", "first", "lines", "words", "start", "end", "bytes"],
+                    ["doc_id", "text_key", "hash", "place", "long_run", "first", "lines", "words", "start", "end", "bytes"],
                 )
 
     return find
