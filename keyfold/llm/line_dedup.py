@@ -1,11 +1,10 @@
-"""Removal of passages of several lines that other documents already hold.
-
-A text is read as lines: a line ends at a line break or after a sentence, so a
-passage in one long paragraph has lines too.  Lines are put together to chunks
-whose borders the content chooses: a chunk ends where a hash rolling over the
-last two line hashes is even, and at each line break.  A passage therefore falls
-into the same chunks wherever it stands and whatever stands before it.  Chunks
-that occur again are found by hash and compared byte by byte.
+"""Removal of passages that other documents already hold.
+
+A passage is found wherever it begins and ends, also inside a sentence: every ``min_words``
+consecutive words are a window, and a match is a run of windows that all occur earlier, so it
+reaches to the word where the texts differ.  Only windows that can occur again are compared:
+of the hashes of the word groups in a window the smallest is its anchor, equal windows have equal
+anchors, and so a window whose anchor stands nowhere else is left out at once.
 """
 
 from __future__ import annotations
@@ -14,164 +13,162 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.window import Window
 
-from keyfold.llm.tables import bit_filter, passes, small_side, stored, text_key
-from keyfold.llm.words import NOT_SPACE, Slice, find_words, mix, slices, span_hashes, word_bytes
+from keyfold.llm.tables import bit_filter, passes
+from keyfold.llm.words import NOT_SPACE, Slice, Words, find_words, rolling, slices, word_bytes
 
-#: Size of the filter that keeps most texts of unrepeated chunks out of the comparison.
+#: Words in a group whose hash can be an anchor.
+GRAM = 8
+#: Size of the filter that drops most windows that occur only once.
 FILTER_BITS = 26
+#: A passage inside a single line has so many words at least.
+LONG_LINE = 50
 
 _SENTENCE_END = word_bytes((0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
 _LAST = (1 << 63) - 1
 
 
-#: A single line of so many words is a passage too.
-LONG_LINE = 50
-
-
 def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     """The documents, each repeated passage left only in the document with the smallest id that holds it.
 
-    A passage is a run of chunks that all occur elsewhere too, of at least two lines
-    and ``min_words`` words, or one line of LONG_LINE words.  Of a run, the chunks go that a document with a
-    smaller doc_id holds, or the same document further up.  A null id counts as
-    the largest; documents that share the smallest id all keep the chunk.
+    A passage has ``min_words`` words at least if a line or a sentence ends in it, and LONG_LINE
+    words otherwise.  Words are what stands between white space, compared with case and signs.
+    Of each passage, those words go that a document with a smaller doc_id holds, or the same
+    document further up.  A null id counts as the largest; documents that share the smallest
+    id all keep the passage.
 
     Columns are those of ``docs``; n_chars, if there, is counted anew for changed texts.  A
     document that had words and is left without any goes; null, empty and blank texts stay
     as they are.
     """
-    spans = small_side(stored(repeated_passages(docs, min_words)), 200_000)
-    spans = spans.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.col("spans").alias("__spans"))
-    same = (text_key() == F.col("__key")) & F.col("doc_id").eqNullSafe(F.col("__id"))
-    cut = docs.join(spans, same, "left").withColumn("__left", _cut(F.col("text"), F.col("__spans")))
-    cut = cut.where(F.col("__spans").isNull() | F.col("__left").rlike(r"[^\x20\x09-\x0D]"))
-    changed = {"text": F.coalesce("__left", "text")}
+    own = F.coalesce("doc_id", F.lit(_LAST))
+    texts = docs.select(own.alias("holder"), "text")
+    anchors = texts.mapInArrow(_anchors(min_words), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    again = bit_filter(anchors.where("n > 1"), "anchor", FILTER_BITS)
+    # The anchor's lower half tells windows apart whose hashes are equal by chance.
+    windows = texts.mapInArrow(_windows(min_words, again), "hash long, anchor int, holder long")
+    first = windows.groupBy("hash", "anchor").agg(F.min("holder").alias("__holder"))
+    held = first.groupBy("__holder").agg(F.collect_list("hash").alias("__held"))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", __changed boolean"
+    cut = docs.join(held, own == F.col("__holder"), "left").drop("__holder").mapInArrow(_cut(min_words, again), schema)
     if "n_chars" in docs.columns:
-        count = F.when(F.col("__left").isNotNull(), F.length("__left")).otherwise(F.col("n_chars"))
-        changed["n_chars"] = count.cast(docs.schema["n_chars"].dataType)
-    return cut.withColumns(changed).select(docs.columns)
+        count = F.when(F.col("__changed"), F.length("text")).otherwise(F.col("n_chars"))
+        cut = cut.withColumn("n_chars", count.cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
-def repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
-    """What ``remove_repeated_passages`` cuts: doc_id, text_key and spans, from and to byte offsets in the UTF-8 text."""
-    docs = docs.select("doc_id", text_key().alias("text_key"), "text")
-    own = F.coalesce("doc_id", F.lit(_LAST))
-    hashes = docs.mapInArrow(_chunks(), "doc_id long, hash long, again long")
-    counted = hashes.groupBy("hash").agg(F.sum("again").alias("n")).where("n > 1")
-    again = bit_filter(counted, "hash", FILTER_BITS)
-    found = stored(
-        docs.mapInArrow(
-            _chunks(again, min_words),
-            "doc_id long, text_key long, hash long, place int, long_run boolean, first boolean, lines int, words int, start long, end long, bytes binary",
-        )
-    )
-    # Grouping by the bytes themselves compares them; a hash that different bytes share is left alone.
-    same = found.groupBy("hash", "bytes").agg(F.count("*").alias("n"), F.min(own).alias("holder"))
-    repeated = (
-        same.groupBy("hash")
-        .agg(F.count("*").alias("texts"), F.sum("n").alias("n"), F.min("holder").alias("holder"))
-        .where("texts = 1 and n > 1")
-    )
-    places = found.where("long_run").drop("bytes", "long_run").join(small_side(stored(repeated.select("hash", "holder"))), "hash")
-    # Sent by document once, for this step and the windows below.
-    places = places.drop("hash").repartition("doc_id", "text_key").dropDuplicates(["doc_id", "text_key", "place"])
-
-    document = Window.partitionBy("doc_id", "text_key")
-    runs = places.withColumn("run", F.col("place") - F.row_number().over(document.orderBy("place")))
-    run = Window.partitionBy("doc_id", "text_key", "run")
-    return (
-        runs.withColumns({"run_lines": F.sum("lines").over(run), "run_words": F.sum("words").over(run)})
-        .where((F.col("run_words") >= F.when(F.col("run_lines") > 1, min_words).otherwise(LONG_LINE)) & ((own > F.col("holder")) | ~F.col("first")))
-        .groupBy("doc_id", "text_key")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-    )
-
-
-def _lines(part: Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Where each line of a slice ends, and whether a line break or the text's end is there."""
-    data = part.data
-    space = ~NOT_SPACE[data]
-    hard = data == 0x0A
-    after = np.zeros(len(data), bool)
-    after[1:] = _SENTENCE_END[data[:-1]] & space[1:]
-    hard[part.bounds[1:][np.diff(part.bounds) > 0] - 1] = True
-    ends = np.flatnonzero(hard | after)
-    return ends + 1, hard[ends]
-
-
-def _chunks(again: np.ndarray | None = None, min_words: int = 0):
-    """Hashes of all chunks, summed within a batch; or all of those that pass the filter ``again``.
-
-    The filter lets every repeated chunk pass, so a run of repeated chunks lies within a run of
-    passing ones.  ``long_run`` tells whether that one is long enough to hold a passage.
-    """
+def _compare(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of n words inside one document: first word, hash, anchor, and the word at which the anchor begins."""
+    hashes = rolling(words.hashes, n)
+    at = np.flatnonzero(words.doc[: len(hashes)] == words.doc[n - 1 :][: len(hashes)])
+    if not len(at):
+        return at, hashes[:0], hashes[:0], at
+    gram = min(GRAM, n)
+    grams = rolling(words.hashes, gram)
+    place = np.lib.stride_tricks.sliding_window_view(grams, n - gram + 1).argmin(axis=1)[at] + at
+    return at, hashes[at], grams[place], place
+
+
+def _anchors(n: int):
+    """Each anchor, with the number of places where it stands."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
-                if not len(part.data):
-                    continue
-                ends, hard = _lines(part)
-                starts = np.concatenate([[0], ends[:-1]])
-                inked = np.maximum.accumulate(np.where(NOT_SPACE[part.data], np.arange(1, len(part.data) + 1), 0))
-                lines = span_hashes(part.data, starts, np.maximum(inked[ends - 1], starts))
-                before = np.where(np.concatenate([[True], hard[:-1]]), np.uint64(0), np.roll(lines, 1))  # a line break starts anew
-                pair = mix(before * np.uint64(3) + lines)
-                last = np.flatnonzero(hard | (pair & np.uint64(1) == 0))
-                end = ends[last]
-                start = np.concatenate([[0], end[:-1]])
-                close = np.maximum(inked[end - 1], start)  # white space at a chunk's end is cut with it but not compared
-                hashes = span_hashes(part.data, start, close).view(np.int64)
-                if again is None:
-                    value, n = np.unique(hashes, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.nulls(len(value), pa.int64()), pa.array(value), pa.array(n)], ["doc_id", "hash", "again"])
-                    continue
-                doc = np.searchsorted(part.bounds, start, "right") - 1
-                size = np.diff(np.concatenate([[-1], last]))
-                words = np.bincount(np.searchsorted(end, find_words(part, NOT_SPACE).start, "right"), minlength=len(end))
-                place = np.arange(len(end)) - np.searchsorted(doc, doc)
-                order = np.lexsort((place, hashes, doc))
-                first = np.ones(len(end), bool)
-                first[order[1:]] = (hashes[order[1:]] != hashes[order[:-1]]) | (doc[order[1:]] != doc[order[:-1]])
-                keep = np.flatnonzero(passes(again, hashes))
-                begins = np.ones(len(keep), bool)
-                begins[1:] = (np.diff(keep) > 1) | (np.diff(doc[keep]) > 0)
-                run = np.cumsum(begins) - 1
-                run_words, run_lines = np.bincount(run, words[keep]), np.bincount(run, size[keep])
-                long_run = run_words >= np.where(run_lines > 1, min(min_words, LONG_LINE), LONG_LINE)
-                text = part.data.tobytes()
-                source = pa.array(part.first + doc[keep])
-                base = part.bounds[doc[keep]]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").take(source),
-                        batch.column("text_key").take(source),
-                        pa.array(hashes[keep]),
-                        pa.array(place[keep], pa.int32()),
-                        pa.array(long_run[run]),
-                        pa.array(first[keep]),
-                        pa.array(size[keep], pa.int32()),
-                        pa.array(words[keep], pa.int32()),
-                        pa.array(start[keep] - base),
-                        pa.array(end[keep] - base),
-                        pa.array([text[a:b] for a, b in zip(start[keep].tolist(), close[keep].tolist(), strict=True)], pa.binary()),
-                    ],
-                    ["doc_id", "text_key", "hash", "place", "long_run", "first", "lines", "words", "start", "end", "bytes"],
-                )
+                _, _, anchors, place = _compare(find_words(part, NOT_SPACE, lower=False), n)
+                new = np.ones(len(place), bool)
+                new[1:] = place[1:] != place[:-1]
+                value, count = np.unique(anchors[new].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["anchor", "n"])
 
     return find
 
 
-def _cut(text: F.Column, spans: F.Column) -> F.Column:
-    """The text without the spans; null where there are none."""
-    data = text.cast("binary")
-    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
-    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text).cast("long")))
+def _windows(n: int, again: np.ndarray):
+    """The windows whose anchor passes the filter."""
 
-    def piece(start: F.Column, end: F.Column) -> F.Column:
-        return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                words = find_words(part, NOT_SPACE, lower=False)
+                at, hashes, anchors, _ = _compare(words, n)
+                keep = passes(again, anchors)
+                holder = batch.column("holder").take(pa.array(part.first + words.doc[at[keep]]))
+                check = anchors[keep].astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(check), holder], ["hash", "anchor", "holder"])
+
+    return find
 
-    return F.when(spans.isNotNull(), F.array_join(F.zip_with(starts, ends, piece), ""))
+
+def _cut(n: int, again: np.ndarray):
+    """Takes out of each text the passages whose windows it does not hold first; ``__held`` lists those that it does."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.schema.get_field_index("text")
+            held = batch.column("__held")
+            changed, empty, texts = np.zeros(len(batch), bool), np.zeros(len(batch), bool), []
+            for part in slices(batch.column("text")):
+                words = find_words(part, NOT_SPACE, lower=False)
+                at, hashes, anchors, _ = _compare(words, n)
+                keep = passes(again, anchors)
+                at, hashes = at[keep], hashes[keep].view(np.int64)
+                repeated = np.ones(len(at), bool)
+                bounds = np.searchsorted(words.doc[at], np.arange(len(part) + 1))
+                for d in np.flatnonzero(np.diff(bounds)):
+                    own = held[part.first + int(d)]
+                    if own.is_valid:
+                        value, first = np.unique(hashes[bounds[d] : bounds[d + 1]], return_index=True)
+                        repeated[bounds[d] + first[np.isin(value, own.values.to_numpy())]] = False
+                gone, start, end = _passages(part, words, at[repeated], n)
+                edges = np.zeros(len(part.data) + 1, np.int32)
+                np.add.at(edges, start, 1)
+                np.add.at(edges, end, -1)
+                stays = np.cumsum(edges)[:-1] == 0
+                left = np.bincount(words.doc[~gone], minlength=len(part))
+                for d in np.unique(words.doc[gone]):
+                    changed[part.first + d], empty[part.first + d] = True, left[d] == 0
+                    own = slice(part.bounds[d], part.bounds[d + 1])
+                    texts.append(part.data[own][stays[own]].tobytes().decode())
+            columns = batch.columns[:-1]
+            columns[column] = pc.replace_with_mask(columns[column], pa.array(changed), pa.array(texts, columns[column].type))
+            names = [*batch.schema.names[:-1], "__changed"]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(changed)], names).filter(pa.array(~empty))
+
+    return cut
+
+
+def _passages(part: Slice, words: Words, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which words stand in passages made of the windows that begin at ``at``, and from and to which byte each passage is cut.
+
+    A passage at the beginning of a line goes with the white space behind it, any other with that before it.
+    """
+    edges = np.zeros(len(words.doc) + 1, np.int64)
+    edges[at] += 1
+    edges[at + n] -= 1
+    inside = np.cumsum(edges)[:-1] > 0
+    new_doc = np.ones(len(inside) + 1, bool)
+    new_doc[1:-1] = words.doc[1:] != words.doc[:-1]
+    begins = np.flatnonzero(inside & (new_doc[:-1] | ~np.concatenate([[True], inside[:-1]])))
+    ends = np.flatnonzero(inside & (new_doc[1:] | ~np.concatenate([inside[1:], [True]])))
+
+    # Word k begins a line if a line break stands before it, and a sentence ends with the word before.
+    breaks = np.concatenate([[0], np.cumsum(part.data == 0x0A)])
+    line = new_doc[:-1].copy()
+    line[1:] |= breaks[words.start[1:]] > breaks[words.end[:-1]]
+    border = line.copy()
+    border[1:] |= _SENTENCE_END[part.data[words.end[:-1] - 1]]
+    borders = np.cumsum(border)
+    long = (ends - begins + 1 >= LONG_LINE) | (borders[ends] > borders[begins])
+    begins, ends = begins[long], ends[long]
+
+    gone = np.zeros(len(inside) + 1, np.int64)
+    gone[begins] += 1
+    gone[ends + 1] -= 1
+    before = np.where(new_doc[begins], part.bounds[words.doc[begins]], words.end[begins - 1])
+    behind = np.where(new_doc[ends + 1], part.bounds[words.doc[ends] + 1], np.append(words.start, len(part.data))[ends + 1])
+    whole = line[begins]
+    return np.cumsum(gone)[:-1] > 0, np.where(whole, words.start[begins], before), np.where(whole, behind, words.end[ends])

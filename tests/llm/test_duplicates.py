@@ -94,6 +94,21 @@ def test_repeated_passages_stay_once(make_docs, odd_rows, prose):
         assert found[i].text == before[i]
 
 
+def test_passages_inside_paragraphs_go_whole(make_docs, prose):
+    sentences = prose(500, 52)
+    one = prose(501, 55).replace(".", "")
+    part = prose(502, 60).replace(".", "")
+    short = prose(503, 45).replace(".", "")
+    rows, expected = [], {}
+    for n, (passage, cut) in enumerate([(sentences, True), (one + ".", True), (part, True), (short, False)]):
+        for k in range(6):
+            i = 10 * n + k
+            before, behind = f"{prose(600 + i, 30)} own{i}", f"own{i} {prose(700 + i, 30)}"
+            rows.append((i, f"{before} {passage} {behind}"))
+            expected[i] = f"{before} {behind}" if cut and k else rows[-1][1]
+    assert {r.doc_id: r.text for r in remove_repeated_passages(make_docs(rows)).collect()} == expected
+
+
 def test_contamination_matches_word_windows(spark, make_docs, odd_rows, prose):
     items = [(1, prose(400, 25)), (2, prose(401, 12)), (3, "only four short words"), (4, None), (5, ""), (2, prose(401, 12))]
     cut = " ".join(prose(400, 25).split()[3:14])
