@@ -102,10 +102,11 @@ def _winnow(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     if len(hashes) < span:
         return hashes[:0], at[:0]
     least = np.lib.stride_tricks.sliding_window_view(hashes, span).min(axis=1)
-    whole = words.doc[at[: len(least)]] == words.doc[at[span - 1 :]]
-    least = least[whole]
-    chosen = np.concatenate([[True], least[1:] != least[:-1]])[: len(least)]
-    return least[chosen], at[: len(whole)][whole][chosen]
+    whole = np.flatnonzero(words.doc[at[: len(least)]] == words.doc[at[span - 1 :]])
+    least, at = least[whole], at[whole]
+    chosen = np.ones(len(least), bool)
+    chosen[1:] = (least[1:] != least[:-1]) | (words.doc[at[1:]] != words.doc[at[:-1]])
+    return least[chosen], at[chosen]
 
 
 def _item_prints(window: int):

@@ -135,6 +135,15 @@ def test_contamination_matches_word_windows(spark, make_docs, odd_rows, prose):
     assert sorted(str(r.doc_id) for r in clean.collect()) == sorted(str(i) for i, _ in rows if i not in (1, 3))
 
 
+def test_contaminated_copies_side_by_side(spark):
+    text = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(k, text) for k in range(5)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(10 + k, text) for k in range(4)], "item_id long, text string").coalesce(1)
+    found = {r.doc_id: (r.n_hit, r["items"]) for r in find_contamination(docs, items).collect()}
+    assert found == {k: (10, ["10", "11", "12", "13"]) for k in range(5)}
+    assert drop_contaminated(docs, items).count() == 0
+
+
 def test_empty_tables(spark, make_docs):
     none = make_docs([])
     assert ngram_components(none).count() == 0
