@@ -24,6 +24,8 @@ from keyfold.llm.tables import stored
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
+#: A string that is never split.
+SPECIAL = "<|endoftext|>"
 #: The id that ends each document.
 END = 1
 
@@ -32,8 +34,8 @@ def pack_documents(docs: DataFrame, length: int = 2048, group: int = 20_000, ran
     """Every document's tokens, cut into pieces that lie in sequences of at most ``length`` tokens.
 
     ``ranks`` is the path of a vocabulary in rank format, by default that of 50,256
-    byte pairs in the folder that TOKENIZER_DIR names.  Strings that look like
-    special tokens are ordinary text.  A null or empty text is its end token only.
+    byte pairs in the folder that TOKENIZER_DIR names.  The string SPECIAL is a single
+    token, with the id after the vocabulary's last.  A null or empty text is its end token only.
     About ``group`` pieces are packed at a time.
 
     Returns one row for each piece: doc_id, start (the document's tokens before it),
@@ -70,11 +72,11 @@ def _encoding(path: str | None):
 
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
 def _ids(text: str | None, path: str | None) -> np.ndarray:
-    ids = _encoding(path).encode_to_numpy(text or "", disallowed_special=())
+    ids = _encoding(path).encode_to_numpy(text or "", allowed_special="all")
     return np.concatenate([ids, [END]]).astype("<u4")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 import zlib
@@ -17,9 +18,7 @@ from keyfold.llm.sharding import balanced_shards
 def tokenizer():
     from tokenizers import Tokenizer
 
-    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
-    return own
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_every_token_is_packed_once(make_docs, odd_rows, prose):
@@ -41,6 +40,16 @@ def test_every_token_is_packed_once(make_docs, odd_rows, prose):
     assert Counter((r.doc_id, r.start, r.ids_crc32, r.doc_tokens) for r in packed) == expected
 
 
+def test_special_string_is_one_token(make_docs, scratch_dir):
+    ranks = os.path.join(scratch_dir, "bytes.tiktoken")  # a made-up vocabulary of single bytes
+    with open(ranks, "wb") as out:
+        out.writelines(base64.b64encode(bytes([k])) + b" %d\n" % k for k in range(256))
+    docs = make_docs([(1, "a<|endoftext|>b"), (2, "<|endoftext")])
+    ids = {1: [97, 256, 98, 1], 2: [*b"<|endoftext", 1]}
+    found = {r.doc_id: (r.doc_tokens, r.ids_crc32) for r in pack_documents(docs, ranks=ranks).collect()}
+    assert found == {i: (len(own), zlib.crc32(np.array(own, "<u4").tobytes())) for i, own in ids.items()}
+
+
 def test_sequences_hold_the_documents_tokens(make_docs, prose):
     rows = [(k, prose(k, 30 + 50 * k)) for k in range(12)]
     docs = make_docs(rows)
