@@ -22,6 +22,8 @@ from keyfold.llm.words import ALPHANUMERIC, Words, find_words, mix, rolling, sli
 GRAM = 5
 #: Size of the filter that drops document fingerprints which no benchmark item has.
 FILTER_BITS = 24
+#: An item of fewer words than a window is a common phrase if more documents hold it than both of these allow.
+COMMON_DOCS, COMMON_SHARE = 10, 0.001
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
@@ -77,14 +79,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any passage of ``window`` words that stands in a benchmark item.
+    """The documents without any passage of ``window`` words that stands in a benchmark item, and without any shorter item as a whole.
 
-    Items of fewer words are not looked for: short phrases stand in
-    innocent texts too.  Null and empty texts stay; columns are those of ``docs``.
+    A shorter item that more than COMMON_DOCS documents and more than COMMON_SHARE of all hold is a
+    common phrase, and does not count.  Null and empty texts stay; columns are those of ``docs``.
     """
-    long_items = items.where(F.size(F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), 0)) >= window)
-    found = find_contamination(docs, long_items, window).where("n_hit > 0")
-    found = small_side(stored(found.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()))
+    items = items.where("text is not null").select(F.xxhash64("text").alias("item_id"), "text").dropDuplicates(["item_id"])
+    found = find_contamination(docs, items, window).where("n_hit > 0")
+    found = stored(found.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), F.explode("items").alias("item")))
+    words = F.size(F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), 0))
+    short = items.where(words < window).select(F.col("item_id").cast("string").alias("item"))
+    most = max(COMMON_DOCS, int(COMMON_SHARE * docs.count()))
+    common = found.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") > most).join(short, "item", "left_semi")
+    found = small_side(stored(found.join(common, "item", "left_anti").select("__id", "__key").distinct()))
     return docs.join(found, (text_key() == F.col("__key")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
 
 

@@ -144,6 +144,13 @@ def test_contaminated_copies_side_by_side(spark):
     assert drop_contaminated(docs, items).count() == 0
 
 
+def test_short_items_count_unless_common(spark, make_docs, prose):
+    items = spark.createDataFrame([(1, "Who wrote Faust? Goethe"), (None, "Capital of Peru: Lima"), (3, "see above")], "item_id long, text string")
+    rows = [(k, f"{prose(800 + k, 20)} see above") for k in range(20)]
+    rows += [(30, f"{prose(830, 20)} who wrote Faust? Goethe! {prose(831, 20)}"), (31, "capital of Peru: Lima, see above")]
+    assert {r.doc_id for r in drop_contaminated(make_docs(rows), items).collect()} == set(range(20))
+
+
 def test_empty_tables(spark, make_docs):
     none = make_docs([])
     assert ngram_components(none).count() == 0
