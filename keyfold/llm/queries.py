@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from keyfold.llm.code_search import nearest_codes, sign_codes
 from keyfold.llm.decontamination import find_contamination
+from keyfold.llm.fill_in_middle import move_middle, restored_text
 from keyfold.llm.jaccard import ngram_components
 from keyfold.llm.line_dedup import remove_repeated_passages
 from keyfold.llm.packing import pack_documents
+from keyfold.llm.periodic_runs import find_periodic_runs
 from keyfold.llm.personal_data import KINDS, find_personal_data
 from keyfold.llm.quality import fit_quality, score_quality
 from keyfold.llm.secrets import KINDS as SECRET_KINDS, find_secrets, fit_secrets, labelled_candidates
 from keyfold.llm.sharding import balanced_shards
+from keyfold.llm.substring_dedup import remove_repeated_spans
 from keyfold.llm.tables import small_side, stored
 from keyfold.llm.toxicity import fit_toxicity, score_toxicity
 from keyfold.sources.tables import load
@@ -116,3 +119,40 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of documents that share at least 85 % of their four-word shingles."""
     return ngram_components(load(spark, sf_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def _sha256(text: str | F.Column) -> F.Column:
+    return F.sha2(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"), 256)
+
+
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without spans of 50 words that an earlier one holds."""
+    left = remove_repeated_spans(load(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", _sha256("text").alias("kept_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself, and its run with the most repetitions."""
+    found = find_periodic_runs(docs)
+    # Lengths and periods are compared as whole numbers; of equal runs the first stays.
+    best = F.expr("aggregate(runs, get(runs, 0), (best, r) -> if(r.length * best.period > best.length * r.period, r, best))")
+    found = found.withColumn("best", best)
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        _sha256(lines).alias("runs_sha256"),
+        _sha256("collapsed").alias("collapsed_sha256"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Half of the documents with their middle part moved to the end, and proof that each can be put back."""
+    moved = move_middle(load(spark, sf_dir, "documents"))
+    digests = _sha256("text").alias("output_sha256"), _sha256(restored_text()).alias("restored_sha256")
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
