@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.dates import as_date, as_instant, day_of
-from keyfold.operators import changes, history, reports
+from keyfold.operators import changes, history, privacy, repairs, reports
 from keyfold.operators.asof import running_max_before
 from keyfold.operators.entities import new_images, snapshot_rows
 from keyfold.schemas import CUSTOMER_ORDER, ORDER_ITEM
 from keyfold.session import work_path
+from keyfold.sources import catalog
 from keyfold.sources.tables import load
 from keyfold.streaming import versions
 
@@ -30,6 +31,8 @@ AS_OF = _dt.datetime(2025, 11, 15, 12, 0, 0)
 AS_OF_DAY = _dt.date(2025, 11, 14)
 # Cut-off of the log compaction when the caller names none.
 COMPACT_CUTOFF = _dt.datetime(2025, 11, 1, 0, 0, 0)
+# Window of the undo when the caller names none.
+UNDO_WINDOW = (_dt.datetime(2025, 11, 15), _dt.datetime(2025, 11, 16))
 # How much newer an already stored change must be for a record to count as late.
 LATE_AFTER = _dt.timedelta(hours=1)
 # Rows per storage bucket when scanning a key's history in storage order.
@@ -131,6 +134,35 @@ def compact_change_log(
     return spark.read.parquet(versions.publish_next(compacted, out_root))
 
 
+def redact_deleted_customers(
+    spark: SparkSession, tables_dir: str, name: str = "redacted_order_log", out_root: str | None = None
+) -> DataFrame:
+    """The change log without names and e-mails of customers that no longer exist.
+
+    View ``name`` shows it from one statement on, and no version that the view showed before stays readable.
+    ``out_root`` is a fresh folder in the shared work space unless given; name the same folder each time to keep one log up to date.
+    """
+    redacted = privacy.redact_deleted_customers(_log(spark, tables_dir))
+    return catalog.replace_everywhere(redacted, name, out_root or work_path(spark, "redacted_log"))
+
+
+def undo_changes_in_window(
+    spark: SparkSession, tables_dir: str, start=UNDO_WINDOW[0], end=UNDO_WINDOW[1], out_root: str | None = None
+) -> DataFrame:
+    """What brings back the CustomerOrder rows that were changed or deleted between two instants.
+
+    ``out_root`` is a fresh folder in the shared work space unless given: the table with the undo applied is written there as a
+    new version; keys written again since are left as they are.
+    """
+    log = _log(spark, tables_dir)
+    path = work_path(spark, "undo")
+    repairs.undo_changes(log, KEYS, start, end).write.parquet(path)
+    undo = spark.read.parquet(path)
+    repaired = repairs.apply_undo(current_state(log), undo, KEYS)
+    versions.publish_next(repaired, out_root or work_path(spark, "undo_changes_in_window"))
+    return undo
+
+
 def change_kind() -> F.Column:
     return (
         F.when(F.col("OldImage").isNull(), "insert")

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions.dates import EPOCH
-from keyfold.operators import changes, history
-from keyfold.schemas import CUSTOMER_ORDER
+from keyfold.operators import changes, export_runs, exported_state, history, repairs
+from keyfold.schemas import CUSTOMER_ORDER, KNOWN_TABLES
 from keyfold.session import work_path
-from keyfold.sources import catalog, export_files, exports
+from keyfold.sources import attributes, catalog, export_files, exports
 from keyfold.sources.tables import load
 
 
@@ -146,3 +146,61 @@ def daily_export_incremental(
 def rejected_export_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental runs whose window is empty or longer than 24 hours."""
     return history.export_windows(load(spark, tables_dir, "export_runs")).where(~F.col("valid"))
+
+
+def export_lag_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time from each export run to the completion marker of every export it started."""
+    runs, starts = load(spark, tables_dir, "export_runs"), load(spark, tables_dir, "export_starts")
+    return export_runs.export_lag_per_run(runs, starts, _objects(spark, tables_dir))
+
+
+def tables_from_incremental_exports(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The CustomerOrder and Item rows that each bucket's incremental exports add up to.
+
+    They are stored under ``out_root``, a folder in the shared work space unless given, and shown as views that end in
+    ``_rebuilt``, one for each bucket and table.
+    """
+    rows = exported_state.tables_from_incremental_exports(_objects(spark, tables_dir), _lines(spark, tables_dir))
+    stored = work_path(spark, "rebuilt_rows")
+    rows.write.parquet(stored)
+    rows = spark.read.schema(rows.schema).parquet(stored)
+    fields = {name: [f.name for f in table.row.fields] for name, table in KNOWN_TABLES.items()}
+    catalog.publish_tables(rows, out_root or work_path(spark, "rebuilt_tables"), "rebuilt", fields)
+    return rows
+
+
+def changes_between_full_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added, changed and deleted between each full export and the one before it."""
+    return exported_state.changes_between_full_exports(_objects(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def exported_attributes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Every attribute of every exported record, declared or not, with its value as JSON.
+
+    ``out_root`` is a fresh folder in the shared work space unless given: the records are stored there with a map of all
+    their attributes, and the places of lines that hold no record in a quarantine.
+    """
+    images = attributes.exported_images(_lines(spark, tables_dir))
+    parsed = work_path(spark, "exported_images")
+    images.write.parquet(parsed)
+    images = spark.read.schema(images.schema).parquet(parsed)
+    attributes.store_images(images, out_root or work_path(spark, "exported_attributes"))
+    return attributes.exported_attributes(images)
+
+
+def export_missed_changes(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Netted CustomerOrder changes that no daily incremental export covers, written as exports of their own.
+
+    ``out_root`` is a fresh folder in the shared work space unless given.  Each gap between the export windows has an export
+    id of its own, so a second run over the same folder exports no gap again.
+    """
+    gaps = repairs.export_gaps(load(spark, tables_dir, "export_runs"), CUSTOMER_ORDER.name)
+    keys = list(CUSTOMER_ORDER.keys)
+    missed = repairs.missed_changes(load(spark, tables_dir, "order_log"), gaps, keys)
+    path = work_path(spark, "missed_changes")
+    missed.write.parquet(path)
+    missed = spark.read.schema(missed.schema).parquet(path)
+    export_id = export_id_for("gap_start", f"{CUSTOMER_ORDER.name} gap").alias("export_id")
+    out_root = out_root or work_path(spark, "export_missed_changes")
+    export_files.write_incremental_exports(missed.select("*", export_id), out_root, CUSTOMER_ORDER.name, keys, gaps.select(export_id))
+    return missed

@@ -77,18 +77,18 @@ def replace_snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ensure_change_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The incremental change table, created only if absent, with new partitions visible.
 
-    Records are partitioned by table and by the export whose marker lists their
-    file, so each completed export adds (or, rerun, replaces) its own partition.
+    Records are partitioned by table, bucket and data file.  A rerun replaces the partitions of
+    the files it reads, so a record is there once, also if the marker that names its export came in between.
     """
     lines = load(spark, tables_dir, "export_lines")
     markers = exports.discover_exports(load(spark, tables_dir, "export_objects")).where(F.col("known"))
     decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines, markers))
     source = hashlib.sha256(tables_dir.encode()).hexdigest()[:12]
     root = f"{checkpoint_dir(spark)}/change_tables/{source}"
-    decoded.where(~F.col("rejected")).drop("rejected").hint("rebalance", "table_name", "export_id").write.partitionBy(
-        "table_name", "export_id"
-    ).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
-    return catalog.ensure_change_table(spark, f"shop_changes_{source}", root, ["table_name", "export_id"])
+    by = ["table_name", "bucket", "data_file"]
+    records = decoded.where(~F.col("rejected")).drop("rejected").withColumn("data_file", F.substring_index("key", "/", -1))
+    records.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    return catalog.ensure_change_table(spark, f"shop_changes_{source}", root, by).select(*decoded.drop("rejected").columns)
 
 
 def export_full(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyfold.plans import snapshot_reports
 from keyfold.session import work_path
-from keyfold.sources import results
+from keyfold.sources import result_tables, results
 from keyfold.sources.tables import load
 
 
@@ -40,3 +40,21 @@ def daily_earnings_json(
     out_root = out_root or work_path(spark, "daily_earnings_json")
     results.write_json_lines(rendered, f"{out_root}/{run_id or uuid.uuid4().hex}")
     return rendered
+
+
+def report_history(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """The results of all past report runs as one table with typed columns.
+
+    ``out_root`` is a fresh folder in the shared work space unless given: the history is stored in ``history`` and its
+    unreadable rows in ``unread``, and every other result as a typed table of its own under ``others``.
+    """
+    pages, columns = load(spark, tables_dir, "result_pages"), load(spark, tables_dir, "result_columns")
+    out_root = out_root or work_path(spark, "report_history")
+    history = result_tables.report_history(pages, columns)
+    history.write.mode("overwrite").parquet(f"{out_root}/history")
+    history = spark.read.schema(history.schema).parquet(f"{out_root}/history")
+    history.where("rejected").select("execution_id", "page_no", "row_no").join(
+        pages, ["execution_id", "page_no", "row_no"]
+    ).write.mode("overwrite").parquet(f"{out_root}/unread")
+    result_tables.store_typed_results(pages, columns, f"{out_root}/others")
+    return history

@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from keyfold.functions.dates import as_date
-from keyfold.operators import analytics, reports
+from keyfold.operators import analytics, baskets, documents, reports
 from keyfold.operators.entities import snapshot_rows
 from keyfold.session import work_path
 from keyfold.sources.tables import load
@@ -112,6 +112,21 @@ def split_single_table(spark: SparkSession, tables_dir: str, out_root: str | Non
     return split
 
 
+def items_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of items that some order contains, with the orders that contain both, and either."""
+    return baskets.items_bought_together(_rows(spark, tables_dir))
+
+
+def order_documents(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Whole orders with their lines inside, stored by order id as a catalog table.
+
+    ``name`` is the table to write or replace; a new one is made unless given.
+    """
+    whole = documents.order_documents(_rows(spark, tables_dir))
+    path = work_path(spark, "order_documents")
+    return documents.store_documents(whole, name or f"order_documents_{path[-32:]}", path)
+
+
 def approx_daily_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per day."""
     return analytics.approx_daily_customers(_rows(spark, tables_dir))

@@ -190,29 +190,6 @@ def repoint_views(spark: SparkSession, root: str) -> None:
 # -- incremental -------------------------------------------------------------------------
 
 
-def ranked_incremental_markers(objects: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Known markers whose manifests list shared-folder files, ranked per bucket and table,
-    and the rank of the first marker listing each data file."""
-    markers = exports.discover_exports(objects).where(F.col("known"))
-    entries = exports.manifest_entries(lines, markers)
-    shared = entries.where(
-        F.col("data_key").startswith(F.concat(F.col("table_name"), F.lit("/AWSDynamoDB/data/")))
-    )
-    inc_markers = markers.join(
-        shared.select("bucket", F.col("manifest_key").alias("key")).distinct(), ["bucket", "key"], "left_semi"
-    )
-    rank = F.row_number().over(
-        Window.partitionBy("bucket", "table_name").orderBy("last_modified", "key")
-    )
-    ranked = inc_markers.withColumn("rank", rank)
-    file_rank = (
-        shared.join(ranked.select("bucket", F.col("key").alias("manifest_key"), "rank"), ["bucket", "manifest_key"])
-        .groupBy("bucket", "table_name", "data_key")
-        .agg(F.min("rank").alias("rank"))
-    )
-    return ranked, file_rank
-
-
 def _first_rank(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy("bucket", *cols).agg(F.min("rank").alias("rank"))
 
@@ -299,9 +276,13 @@ def refresh_incremental(
     load_lines: Callable[[], DataFrame],
     root: str,
     day: _dt.date | None,
+    table: str,
 ) -> None:
     """For each completed incremental export: append its records, write change-based reports.
 
+    The records are catalog table ``table``, created by the first micro-batch; those of each
+    later one are visible in it, to every session, before its reports are written.
+
     Markers may be listed in any order.  Records are stored once per data file and
     never with a rank: which marker sees a file first is worked out from the listing as
     loaded for each micro-batch.  A batch decodes every file listed up to its
@@ -313,7 +294,7 @@ def refresh_incremental(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = load_lines()
-        ranked, file_rank = ranked_incremental_markers(load_objects(), lines)
+        ranked, file_rank = exports.ranked_incremental_markers(load_objects(), lines)
         own = ranked.join(batch.where(F.col("known")).select(*marker_key), marker_key, "left_semi").cache()
         own.select(*marker_key).write.mode("overwrite").parquet(f"{root}/markers/batch={batch_id}")
         handled = spark.read.parquet(f"{root}/markers").select(*marker_key).distinct()
@@ -337,12 +318,13 @@ def refresh_incremental(
             ("files", missing),
         ):
             rows.write.mode("overwrite").parquet(f"{root}/{folder}/batch={batch_id}")
+        catalog.ensure_change_table(spark, table, f"{root}/changes", ["batch"])
         schema = decoded.drop("rejected").schema
         records = spark.read.schema(schema).parquet(f"{root}/changes").join(visible, marker_key)
         out = incremental_reports(records, due, day).persist()
         _write_reports(out, root, batch_id)
-        for table in (out, decoded, missing, visible, due, own):
-            table.unpersist()
+        for cached in (out, decoded, missing, visible, due, own):
+            cached.unpersist()
 
     q = (
         exports.discover_exports(objects_stream)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import reports
 from keyfold.sources import exports
-from keyfold.streaming import jobs, refresh
+from keyfold.streaming import jobs
 
 
 def test_full_refresh_reports_each_export_for_its_day(spark, sf0001, scratch_dir):
@@ -40,7 +40,7 @@ def test_incremental_refresh_sees_everything_listed_so_far(spark, sf0001, scratc
     out = jobs.refresh_on_incremental_export(spark, sf001, work_dir=f"{scratch_dir}/inc")
     objects = spark.read.parquet(f"{sf001}/export_objects.parquet")
     lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
-    ranked, file_rank = refresh.ranked_incremental_markers(objects, lines)
+    ranked, file_rank = exports.ranked_incremental_markers(objects, lines)
     decoded = exports.decode_incremental_export(lines).where(~F.col("rejected"))
     decoded = decoded.join(file_rank.select("bucket", F.col("data_key").alias("key"), "rank"), ["bucket", "key"])
     got = {(r["bucket"], r["export_id"], r["report"]): r for r in out.collect()}
@@ -83,7 +83,7 @@ def test_markers_may_be_listed_in_any_order(spark, sf001, scratch_dir):
     lines = spark.read.parquet(f"{sf001}/export_lines.parquet")
     lines.write.parquet(f"{tables}/export_lines.parquet")
     objects = spark.read.parquet(f"{sf001}/export_objects.parquet")
-    ranked, _ = refresh.ranked_incremental_markers(objects, lines)
+    ranked, _ = exports.ranked_incremental_markers(objects, lines)
     late = ranked.select("bucket", "key", (F.col("rank") % 2).alias("part"))  # each second marker comes first
     parts = objects.join(late, ["bucket", "key"], "left").withColumn("part", F.coalesce(F.col("part") + 1, F.lit(0)))
     parts = parts.cache()
