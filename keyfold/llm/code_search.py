@@ -101,5 +101,6 @@ def _look_up(queries: DataFrame, index: DataFrame, segments: list[tuple[int, int
     other = F.col("query").bitwiseXOR(F.col("code"))
     differ = [F.bit_count(F.shiftrightunsigned(other, a).bitwiseAND(F.lit((1 << (b - a)) - 1))) for a, b in segments]
     first = F.array_position(F.array(*differ), F.array_min(F.array(*differ))) - 1  # a pair is kept where its closest segment finds it
-    found = probes.join(index, ["segment", "value"]).where(first == F.col("segment"))
+    # Each query gives hundreds of probes, which Spark's estimate of their size doesn't see: without the hint it would broadcast them.
+    found = probes.hint("merge").join(index, ["segment", "value"]).where(first == F.col("segment"))
     return found.select("query", "code", F.bit_count(other).alias("distance"), "n", "least")

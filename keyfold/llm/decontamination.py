@@ -40,8 +40,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
     hits; an item without an id marks words but is not listed.
     """
     docs = docs.select("doc_id", text_key().alias("text_key"), "text")
-    items = items.select("item_id", "text")
-    known = stored(items.mapInArrow(_item_prints(window), "item_id long, print long, length int, text string"))
+    items = items.select("item_id", text_key().alias("item_key"), "text")
+    known = stored(items.mapInArrow(_item_prints(window), "item_id long, item_key long, print long, length int"))
     short = [r.length for r in known.where(f"length < {window}").select("length").distinct().collect()]
     scanned = stored(
         docs.mapInArrow(
@@ -53,10 +53,14 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> D
         scanned.where("size(prints) > 0")
         .select("doc_id", "text_key", F.explode("prints").alias("print"))
         .distinct()
-        .join(known.select("print", "item_id", "text"), "print")
-        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
-        .agg(F.collect_set(F.struct("item_id", "text")).alias("items"))
+        .join(known.select("print", "item_id", "item_key"), "print")
+        .select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "item_id", "item_key")
+        .distinct()
     )
+    # An item's text is fetched once for each document that shares a fingerprint with it.
+    texts = items.dropDuplicates(["item_id", "item_key"])
+    same = matches["item_id"].eqNullSafe(texts["item_id"]) & (matches["item_key"] == texts["item_key"])
+    matches = matches.join(texts, same).groupBy("id", "key").agg(F.collect_list(F.struct(texts["item_id"], texts["text"])).alias("items"))
     matches = small_side(stored(matches), 100_000)
     same = (docs["text_key"] == matches["key"]) & docs["doc_id"].eqNullSafe(matches["id"])
     hits = (
@@ -117,7 +121,7 @@ def _winnow(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _item_prints(window: int):
-    """For each item its fingerprints with its text; a short item has one, of all its words."""
+    """For each item its fingerprints; a short item has one, of all its words."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,8 +136,8 @@ def _item_prints(window: int):
                 prints = np.concatenate([prints, np.array(whole, np.uint64)])
                 source = pa.array(part.first + doc)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("item_id").take(source), pa.array(prints.view(np.int64)), pa.array(np.minimum(words.counts[doc], window), pa.int32()), batch.column("text").take(source)],
-                    ["item_id", "print", "length", "text"],
+                    [batch.column("item_id").take(source), batch.column("item_key").take(source), pa.array(prints.view(np.int64)), pa.array(np.minimum(words.counts[doc], window), pa.int32())],
+                    ["item_id", "item_key", "print", "length"],
                 )
 
     return find

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -34,7 +35,7 @@ def pack_documents(docs: DataFrame, length: int = 2048, group: int = 20_000, ran
     """Every document's tokens, cut into pieces that lie in sequences of at most ``length`` tokens.
 
     ``ranks`` is the path of a vocabulary in rank format, by default that of 50,256
-    byte pairs in the folder that TOKENIZER_DIR names.  The string SPECIAL is a single
+    byte pairs in the folder that TOKENIZER_DIR names.  The same vocabulary as a tokenizer's JSON file lies beside it.  The string SPECIAL is a single
     token, with the id after the vocabulary's last.  A null or empty text is its end token only.
     About ``group`` pieces are packed at a time.
 
@@ -66,17 +67,32 @@ def token_sequences(docs: DataFrame, packed: DataFrame, ranks: str | None = None
     return parts.select("sequence_id", F.flatten(F.col("parts.ids")).alias("ids"))
 
 
+def _ranks_path(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+
+
 @cache
 def _encoding(path: str | None):
     import tiktoken
 
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
+    with open(_ranks_path(path), "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={SPECIAL: len(merges)})
 
 
+@cache
+def _tokenizer(path: str | None):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(re.sub(r"\.tiktoken$", ".json", _ranks_path(path)))
+
+
 def _ids(text: str | None, path: str | None) -> np.ndarray:
-    ids = _encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    """The text's ids.  The fast encoder refuses some texts, such as a million spaces in a row; they go to the full tokenizer."""
+    try:
+        ids = _encoding(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        ids = np.array(_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
     return np.concatenate([ids, [END]]).astype("<u4")
 
 

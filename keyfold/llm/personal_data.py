@@ -11,6 +11,7 @@ All of it is SQL functions, joins and grouping.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.window import Window
 
 from keyfold.llm.tables import small_side, stored, text_key
 
@@ -75,7 +76,18 @@ def _matches(text: F.Column, pattern: str, hint: str) -> F.Column:
         after = F.struct(end.alias("at"), F.array_append(state["out"], match).alias("out"))
         return F.when(part["value"].isNotNull(), after).otherwise(state)  # the last gap has no match behind it
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda state: state["out"])
+    def add_block(state: F.Column, block: F.Column) -> F.Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("out")), add)
+        return F.struct(inner["at"].alias("at"), F.array_append(state["out"], inner["out"]).alias("out"))
+
+    def walk(all_parts: F.Column) -> F.Column:
+        # Appending copies a list.  In blocks of about the root of their number, many matches cost little more than few.
+        size = F.ceil(F.sqrt(F.size(all_parts) + 1)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), size - 1), lambda k: F.slice(all_parts, k * size + 1, size))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{_MATCH}>>").alias("out"))
+        return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["out"]))
+
+    found = F.get(F.transform(F.array(parts), walk), F.lit(0))  # a lambda's argument is worked out once
     return F.when(text.rlike(hint), found).otherwise(none)
 
 
@@ -123,11 +135,25 @@ def _identifiers(text: F.Column) -> F.Column:
     return F.filter(F.transform(_matches(text, _IDENTIFIER, "[0-9@]"), trimmed), lambda m: (F.length(m["value"]) >= 6) & (m["pattern"] != ""))
 
 
+def _apart(found: DataFrame) -> DataFrame:
+    """The strings of ``others`` that no seed overlaps, a row each: the seeds before and behind each are found in one walk over its document."""
+    plain = found.where("size(seeds) = 0").select("id", "key", F.explode("others").alias("o")).select("id", "key", "o.*")
+    mixed = found.where("size(seeds) > 0")
+    spans = [mixed.select("id", "key", F.explode(c).alias("o"), F.lit(c == "seeds").alias("seed")).select("id", "key", "seed", "o.start", "o.end", "o.value", "o.pattern") for c in ("seeds", "others")]
+    by_document = Window.partitionBy("id", "key")
+    before = by_document.orderBy("start", F.desc("seed")).rowsBetween(Window.unboundedPreceding, -1)
+    behind = by_document.orderBy(F.desc("start"), "seed").rowsBetween(Window.unboundedPreceding, -1)
+    ends = F.max(F.when(F.col("seed"), F.col("end"))).over(before)
+    starts = F.min(F.when(F.col("seed"), F.col("start"))).over(behind)
+    spans = spans[0].unionByName(spans[1]).withColumns({"last_end": ends, "next_start": starts})
+    free = (F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (F.coalesce("next_start", F.col("end")) >= F.col("end"))
+    return plain.unionByName(spans.where(~F.col("seed") & free).select(plain.columns))
+
+
 def _learn(found: DataFrame, rounds: int, precision: float, support: int) -> DataFrame:
     """What trusted patterns introduce beside the seeds: id, key and added, an array of spans."""
     seeds = found.select(F.explode("seeds").alias("s")).select("s.kind", "s.value", "s.pattern").where("pattern <> ''")
-    apart = F.filter("others", lambda o: ~F.exists("seeds", lambda s: (s["start"] < o["end"]) & (o["start"] < s["end"])))
-    others = stored(found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.explode(apart).alias("o")).select("id", "key", "o.*"))
+    others = stored(_apart(found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "seeds", "others")))
     mentions = stored(seeds.select("pattern", "value").union(others.select("pattern", "value")).distinct())
     introduced = mentions.groupBy("pattern").agg(F.count("*").alias("all"))
     known = stored(seeds.select("value", "kind").distinct())

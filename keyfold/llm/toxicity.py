@@ -34,6 +34,8 @@ DISCOUNT = 0.75
 STEP, LENGTH_STEP, EVIDENCE_STEP = 0.0005, 0.25, 0.5
 #: Lengths of character sequences beyond ASCII: words in scripts without spaces, and stems in others.
 CHARACTERS = (2, 4)
+#: Bytes whose sequences are counted at once, as each count walks through all entries.
+COUNTED_BYTES = 1 << 20
 #: Size of the filters that drop expressions which no table holds.
 FILTER_BITS = 26
 
@@ -127,9 +129,12 @@ def _toxic_expressions(known: DataFrame) -> DataFrame:
 
 def _with_evidence(docs: DataFrame, expressions: DataFrame) -> DataFrame:
     """The documents with a column __evidence: the sum of the ratios of all toxic expressions in them."""
-    texts = docs.select(text_key().alias("key"), F.lower("text").alias("text"))
-    found = texts.mapInArrow(_expressions(bit_filter(expressions, "expression", FILTER_BITS)), "key long, expression long").distinct()
-    evidence = found.join(small_side(expressions), "expression").groupBy(F.col("key").alias("__key")).agg(F.sum("ratio").alias("__sum"))
+    row = F.struct(text_key().alias("text"), F.monotonically_increasing_id().alias("row"))
+    texts = docs.select(row.alias("key"), F.lower("text").alias("text"))
+    found = texts.mapInArrow(_expressions(bit_filter(expressions, "expression", FILTER_BITS)), "key struct<text: long, row: long>, expression long")
+    # Summed where the document is read, so one row for each is shuffled; equal texts have equal sums.
+    own = found.join(small_side(expressions), "expression").groupBy("key").agg(F.sum("ratio").alias("sum"))
+    evidence = own.groupBy(F.col("key.text").alias("__key")).agg(F.max("sum").alias("__sum"))
     joined = docs.join(small_side(stored(evidence)), text_key() == F.col("__key"), "left")
     return joined.select(*(docs[c] for c in docs.columns), F.coalesce("__sum", F.lit(0.0)).alias("__evidence"))
 
@@ -191,7 +196,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         label = batch.column("label").to_numpy()
         counts = np.zeros((2, ENTRIES), np.int64)
-        for part in slices(batch.column("text")):
+        for part in slices(batch.column("text"), COUNTED_BYTES):
             entry, doc = _sequences(part)
             toxic = label[part.first + doc] == 1
             counts[0] += np.bincount(entry[~toxic], minlength=ENTRIES)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled at once; longer documents make a slice of their own.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _ODD = 0x9E3779B97F4A7C15
 
