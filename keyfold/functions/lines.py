@@ -22,7 +22,10 @@ def line_struct(
     quantity: str = "quantity",
     price: str = "price",
 ) -> Column:
-    """``struct<item_id, item_name, quantity int, price double>`` of one line."""
+    """``struct<item_id, item_name, quantity int, price double>`` of one line.
+
+    A quantity beyond the int range becomes NULL, so one bad line doesn't stop a report.
+    """
     return F.struct(
         F.col(item_id).alias("item_id"),
         F.col(item_name).alias("item_name"),

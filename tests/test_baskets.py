@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 from builders import line, order, rows_df
+from keyfold.functions.lines import line_struct
 from keyfold.operators.baskets import items_bought_together
 from keyfold.operators.documents import daily_earnings_of_documents, order_documents, store_documents
 from keyfold.operators.reports import daily_earnings
@@ -50,3 +51,8 @@ def test_stored_orders_are_reported_without_a_join(spark, sf001, scratch_dir):
     assert have == {tuple(canon(v) for v in r) for r in daily_earnings(rows, None).select("order_date", "total").collect()}
     by_order = stored.groupBy("orderId").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in by_order
+
+
+def test_a_quantity_beyond_the_int_range_is_null(spark):
+    lines = spark.sql("SELECT 'i' AS item_id, 'n' AS item_name, q AS quantity, 1.5 AS price FROM VALUES (3000000000BD), (7BD) AS t(q)")
+    assert {r.line.quantity for r in lines.select(line_struct().alias("line")).collect()} == {None, 7}
