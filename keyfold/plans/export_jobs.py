@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keyfold.functions.dates import EPOCH
 from keyfold.operators import changes, export_runs, exported_state, history, repairs
 from keyfold.schemas import CUSTOMER_ORDER, KNOWN_TABLES
-from keyfold.session import work_path
+from keyfold.session import stored, work_path
 from keyfold.sources import attributes, catalog, export_files, exports
 from keyfold.sources.tables import load
 
@@ -37,12 +37,19 @@ def discover_exports(spark: SparkSession, tables_dir: str, strict: bool = False)
 def latest_full_exports(spark: SparkSession, tables_dir: str, rows_root: str | None = None) -> DataFrame:
     """The full export each bucket's table should show now.
 
-    With ``rows_root`` (decoded exports stored by table, bucket and export id)
-    each table's view is repointed to its winning export in one step.
+    Each table's view is repointed to its winning export in one step.  ``rows_root`` names decoded
+    exports stored by table, bucket and export id; without it the winners' lines are decoded and stored first.
     """
-    winners = exports.latest_full_exports(_objects(spark, tables_dir))
-    if rows_root is not None:
-        catalog.repoint_views(spark, winners, rows_root)
+    winners = stored(exports.latest_full_exports(_objects(spark, tables_dir)), "latest_full_exports")
+    if rows_root is None:
+        rows_root = f"{work_path(spark, 'latest_rows')}/rows"
+        folder = F.concat_ws("/", "table_name", F.lit("AWSDynamoDB"), "export_id")
+        shown = winners.select("bucket", folder.alias("_folder"))
+        lines = _lines(spark, tables_dir).withColumn("_folder", F.substring_index("key", "/", 3))
+        decoded = exports.decode_full_export(lines.join(shown, ["bucket", "_folder"], "left_semi").drop("_folder"))
+        by = ["table_name", "bucket", "export_id"]
+        decoded.where(~F.col("rejected")).drop("rejected").hint("rebalance", *by).write.partitionBy(*by).parquet(rows_root)
+    catalog.repoint_views(spark, winners, rows_root)
     return winners
 
 
@@ -62,11 +69,9 @@ def ingest_full_export(spark: SparkSession, tables_dir: str, out_root: str | Non
     ``out_root`` is a fresh folder in the shared work space unless given: valid rows are stored as a table per source table and
     export id, and rejected lines go to a quarantine with their location.
     """
-    decoded = exports.decode_full_export(_lines(spark, tables_dir))
+    decoded = stored(exports.decode_full_export(_lines(spark, tables_dir)), "decoded_full_exports")
     out_root = out_root or work_path(spark, "ingest_full_export")
-    staged = decoded.persist()
-    exports.store_decoded(staged, out_root, ["table_name", "export_id"])
-    staged.unpersist()
+    exports.store_decoded(decoded, out_root, ["table_name", "export_id"])
     return decoded
 
 
@@ -80,12 +85,10 @@ def ingest_incremental_export(
     duplicates, their rows, also when the marker that gives them their export id arrived in between.
     """
     lines = _lines(spark, tables_dir)
-    decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines))
+    decoded = stored(exports.decode_incremental_export(lines, exports.manifest_entries(lines)), "decoded_changes")
     out_root = out_root or work_path(spark, "ingest_incremental_export")
-    staged = decoded.persist()
     file = F.substring_index("key", "/", -1)
-    exports.store_decoded(staged.withColumn("data_file", file), out_root, ["table_name", "bucket", "data_file"])
-    staged.unpersist()
+    exports.store_decoded(decoded.withColumn("data_file", file), out_root, ["table_name", "bucket", "data_file"])
     return decoded
 
 
@@ -109,7 +112,7 @@ def daily_export_full(
     ``out_root`` is a fresh folder in the shared work space unless given: the rows are also written as a full export with its
     marker; an existing export is never overwritten.
     """
-    rows = changes.state_as_of(load(spark, tables_dir, "order_log"), list(CUSTOMER_ORDER.keys), at)
+    rows = stored(changes.state_as_of(load(spark, tables_dir, "order_log"), list(CUSTOMER_ORDER.keys), at), "state_to_export")
     out_root = out_root or work_path(spark, "daily_export_full")
     export_id = export_id or f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
     export_files.write_full_export(
@@ -130,7 +133,7 @@ def daily_export_incremental(
     records = history.incremental_export_records(
         load(spark, tables_dir, "order_log"), runs, list(CUSTOMER_ORDER.keys)
     )
-    out = records.select("run_ts", "window_start", "PK", "SK", "OldImage", "NewImage")
+    out = stored(records.select("run_ts", "window_start", "PK", "SK", "OldImage", "NewImage"), "changes_to_export")
     out_root = out_root or work_path(spark, "daily_export_incremental")
     export_id = export_id_for("run_ts", CUSTOMER_ORDER.name).alias("export_id")
     export_files.write_incremental_exports(
@@ -161,9 +164,7 @@ def tables_from_incremental_exports(spark: SparkSession, tables_dir: str, out_ro
     ``_rebuilt``, one for each bucket and table.
     """
     rows = exported_state.tables_from_incremental_exports(_objects(spark, tables_dir), _lines(spark, tables_dir))
-    stored = work_path(spark, "rebuilt_rows")
-    rows.write.parquet(stored)
-    rows = spark.read.schema(rows.schema).parquet(stored)
+    rows = stored(rows, "rebuilt_rows")
     fields = {name: [f.name for f in table.row.fields] for name, table in KNOWN_TABLES.items()}
     catalog.publish_tables(rows, out_root or work_path(spark, "rebuilt_tables"), "rebuilt", fields)
     return rows
@@ -180,10 +181,7 @@ def exported_attributes(spark: SparkSession, tables_dir: str, out_root: str | No
     ``out_root`` is a fresh folder in the shared work space unless given: the records are stored there with a map of all
     their attributes, and the places of lines that hold no record in a quarantine.
     """
-    images = attributes.exported_images(_lines(spark, tables_dir))
-    parsed = work_path(spark, "exported_images")
-    images.write.parquet(parsed)
-    images = spark.read.schema(images.schema).parquet(parsed)
+    images = stored(attributes.exported_images(_lines(spark, tables_dir)), "exported_images")
     attributes.store_images(images, out_root or work_path(spark, "exported_attributes"))
     return attributes.exported_attributes(images)
 
@@ -196,10 +194,7 @@ def export_missed_changes(spark: SparkSession, tables_dir: str, out_root: str |
     """
     gaps = repairs.export_gaps(load(spark, tables_dir, "export_runs"), CUSTOMER_ORDER.name)
     keys = list(CUSTOMER_ORDER.keys)
-    missed = repairs.missed_changes(load(spark, tables_dir, "order_log"), gaps, keys)
-    path = work_path(spark, "missed_changes")
-    missed.write.parquet(path)
-    missed = spark.read.schema(missed.schema).parquet(path)
+    missed = stored(repairs.missed_changes(load(spark, tables_dir, "order_log"), gaps, keys), "missed_changes")
     export_id = export_id_for("gap_start", f"{CUSTOMER_ORDER.name} gap").alias("export_id")
     out_root = out_root or work_path(spark, "export_missed_changes")
     export_files.write_incremental_exports(missed.select("*", export_id), out_root, CUSTOMER_ORDER.name, keys, gaps.select(export_id))

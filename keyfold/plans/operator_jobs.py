@@ -18,7 +18,7 @@ from keyfold.functions import dates, lines, names
 from keyfold.operators import changes, entities, reports
 from keyfold.operators.entities import new_images, snapshot_rows
 from keyfold.schemas import CUSTOMER_ORDER, ITEM
-from keyfold.session import checkpoint_dir, work_path
+from keyfold.session import checkpoint_dir, stored, work_path
 from keyfold.sources import catalog, export_files, exports, results
 from keyfold.sources.tables import load
 
@@ -102,9 +102,17 @@ def export_full(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_incremental(spark: SparkSession, tables_dir: str, start=WINDOW[0], end=WINDOW[1]) -> DataFrame:
-    """Netted CustomerOrder change records of one window: first old image, last new image."""
-    log = load(spark, tables_dir, "order_log")
-    return changes.net_changes(log, list(CUSTOMER_ORDER.keys), start, end)
+    """Write the netted CustomerOrder changes of one window as an incremental export, and return its records.
+
+    A record has its key's first old image and last new image.  A window without changes gets a marker that lists no file.
+    """
+    keys = list(CUSTOMER_ORDER.keys)
+    records = stored(changes.net_changes(load(spark, tables_dir, "order_log"), keys, start, end), "window_changes")
+    export_id = F.lit("00000000000000-window").alias("export_id")
+    export_files.write_incremental_exports(
+        records.select("*", export_id), work_path(spark, "exports"), CUSTOMER_ORDER.name, keys, spark.range(1).select(export_id)
+    )
+    return records
 
 
 def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.plans import snapshot_reports
-from keyfold.session import work_path
+from keyfold.session import stored, work_path
 from keyfold.sources import result_tables, results
 from keyfold.sources.tables import load
 
@@ -22,6 +22,7 @@ def publish_query_results(spark: SparkSession, tables_dir: str, out_root: str |
     decoded = results.decode_result_pages(
         load(spark, tables_dir, "result_pages"), load(spark, tables_dir, "result_columns")
     )
+    decoded = stored(decoded, "decoded_results")
     out_root = out_root or work_path(spark, "publish_query_results")
     results.write_json_lines(decoded.where(~F.col("failed")), out_root, ["execution_id"])
     return decoded
@@ -36,7 +37,7 @@ def daily_earnings_json(
     ``out_root/<run id>``.
     """
     report = snapshot_reports.daily_earnings_all_days(spark, tables_dir)
-    rendered = results.report_json(report, keep=["order_date"])
+    rendered = stored(results.report_json(report, keep=["order_date"]), "rendered_earnings")
     out_root = out_root or work_path(spark, "daily_earnings_json")
     results.write_json_lines(rendered, f"{out_root}/{run_id or uuid.uuid4().hex}")
     return rendered

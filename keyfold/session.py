@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -49,3 +49,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the checkpoint folder for one run of a job."""
     root = checkpoint_dir(spark)
     return os.path.join(root, *parts, uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, written to a fresh folder of the shared work space: what reads them later doesn't compute them again."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

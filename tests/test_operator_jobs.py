@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from keyfold.operators import changes
 from keyfold.plans import job
-from keyfold.sources import exports
+from keyfold.schemas import KNOWN_TABLES
+from keyfold.session import checkpoint_dir
+from keyfold.sources import catalog, export_files, exports
 from oracle import canon
 
 FIELDS = [
@@ -90,3 +93,24 @@ def test_each_source_has_one_change_table_with_every_record(spark, sf001, sf0001
         lines = spark.read.parquet(f"{folder}/export_lines.parquet")
         assert table.count() == exports.decode_incremental_export(lines).where(~F.col("rejected")).count()
     assert len([t for t in spark.catalog.listTables() if t.name.startswith("shop_changes_")]) == 2
+
+
+def test_views_show_the_newest_full_export(spark, sf001):
+    winners = job("latest_full_exports")(spark, sf001).collect()
+    assert winners
+    decoded = exports.decode_full_export(spark.read.parquet(f"{sf001}/export_lines.parquet")).where(~F.col("rejected"))
+    for w in winners:
+        own = decoded.where((F.col("bucket") == w["bucket"]) & (F.col("table_name") == w["table_name"]) & (F.col("export_id") == w["export_id"]))
+        shown = spark.table(catalog.view_name(w["table_name"], w["bucket"]))
+        fields = [f.name for f in KNOWN_TABLES[w["table_name"]].row.fields]
+        assert _rows(shown, fields) == _rows(own, fields)
+
+
+def test_window_export_reads_back_its_records(spark, sf001):
+    before = set(glob.glob(f"{checkpoint_dir(spark)}/exports/*"))
+    records = job("export_incremental")(spark, sf001)
+    (root,) = set(glob.glob(f"{checkpoint_dir(spark)}/exports/*")) - before
+    lines = export_files.read_export_lines(spark, root, "export")
+    decoded = exports.decode_incremental_export(lines, exports.manifest_entries(lines))
+    assert decoded.where("rejected OR export_id IS NULL").count() == 0
+    assert decoded.count() == records.count() > 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from keyfold.operators import history
 from keyfold.plans import job
 
 
@@ -27,7 +28,9 @@ def test_entity_filter_reaches_the_scan(spark, sf001):
 
 
 def test_no_job_builds_all_pairs(spark, sf001):
-    for name in ("unexported_changes", "daily_export_incremental", "daily_table_size",
-                 "state_after_each_export", "approx_top_items", "price_drift_at_order"):
-        plan = _plan(job(name)(spark, sf001))
+    names = ("unexported_changes", "daily_table_size", "state_after_each_export", "approx_top_items", "price_drift_at_order")
+    plans = {name: _plan(job(name)(spark, sf001)) for name in names}
+    log, runs = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("order_log", "export_runs"))
+    plans["records of incremental exports"] = _plan(history.incremental_export_records(log, runs, ["PK", "SK"]))
+    for name, plan in plans.items():
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
