@@ -1,33 +1,40 @@
-"""Removal of passages that other documents already hold.
+"""Removal of passages that other documents already hold, found by content-defined chunks of lines.
 
-A passage is found wherever it begins and ends, also inside a sentence: every ``min_words``
-consecutive words are a window, and a match is a run of windows that all occur earlier, so it
-reaches to the word where the texts differ.  Only windows that can occur again are compared:
-of the hashes of the word groups in a window the smallest is its anchor, equal windows have equal
-anchors, and so a window whose anchor stands nowhere else is left out at once.
+A line ends where a sentence does or, if none ends for some words, after the word with the smallest
+hash among them, so lines don't depend on where a text is wrapped.  Rolling hashes over the hashes
+of consecutive lines choose where chunks begin.  All of these choices look at nearby words only: a
+passage is cut into the same chunks wherever it stands, whatever precedes it.
+
+Chunks that occur again are compared byte by byte.  From them, matches are extended word by word
+to where the texts differ: ``min_words`` consecutive words are a window, every window has a chunk
+inside, and a passage is a run of windows that all occur earlier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
-from keyfold.llm.tables import bit_filter, passes
-from keyfold.llm.words import NOT_SPACE, Slice, Words, find_words, rolling, slices, word_bytes
+from keyfold.llm.tables import bit_filter, passes, stored
+from keyfold.llm.words import NOT_SPACE, Slice, Words, find_words, rolling, run_hashes, slices, word_bytes
 
-#: Words in a group whose hash can be an anchor.
-GRAM = 8
-#: Size of the filter that drops most windows that occur only once.
-FILTER_BITS = 26
+#: Lines under a rolling hash, and neighbouring rolling hashes of which the smallest begins a chunk.
+GROUP, NEAR = 2, 2
+#: A window has so many times the words of the longest line, or more; then a whole chunk lies in it.
+LINES_IN_WINDOW = 2 * NEAR + GROUP
+#: Bits of the filter for each repeated chunk, and the most bits that it may have (32 MB).
+BITS_PER_CHUNK, MOST_BITS = 16, 28
 #: A passage inside a single line has so many words at least.
 LONG_LINE = 50
 
 _SENTENCE_END = word_bytes((0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
-_LAST = (1 << 63) - 1
+_NO_ID = 1 << 62
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
@@ -36,20 +43,26 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     A passage has ``min_words`` words at least if a line or a sentence ends in it, and LONG_LINE
     words otherwise.  Words are what stands between white space, compared with case and signs.
     Of each passage, those words go that a document with a smaller doc_id holds, or the same
-    document further up.  A null id counts as the largest; documents that share the smallest
-    id all keep the passage.
+    document further up.  Documents without an id come after all others, in the order of a hash of
+    their texts; rows that share an id, or have none and the same text, all keep the passage.
 
     Columns are those of ``docs``; n_chars, if there, is counted anew for changed texts.  A
     document that had words and is left without any goes; null, empty and blank texts stay
-    as they are.
+    as they are.  ``min_words`` is at least LINES_IN_WINDOW.
     """
-    own = F.coalesce("doc_id", F.lit(_LAST))
+    if min_words < LINES_IN_WINDOW:
+        raise ValueError(f"min_words must be at least {LINES_IN_WINDOW}, not {min_words}")
+    own = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(_NO_ID))
     texts = docs.select(own.alias("holder"), "text")
-    anchors = texts.mapInArrow(_anchors(min_words), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    again = bit_filter(anchors.where("n > 1"), "anchor", FILTER_BITS)
-    # The anchor's lower half tells windows apart whose hashes are equal by chance.
-    windows = texts.mapInArrow(_windows(min_words, again), "hash long, anchor int, holder long")
-    first = windows.groupBy("hash", "anchor").agg(F.min("holder").alias("__holder"))
+    counts = texts.select("text").mapInArrow(_chunk_counts(min_words), "chunk long, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
+    again = _filter(stored(counts.where("n > 1").select("chunk")))
+    same = texts.select("text").mapInArrow(_chunk_texts(min_words, again), "chunk long, words binary, n long")
+    same = same.groupBy("chunk", "words").agg(F.sum("n").alias("n")).groupBy("chunk").agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
+    again = _filter(stored(same.where("texts = 1 and n > 1").select("chunk")))
+
+    # The chunk's lower half tells windows apart whose hashes are equal by chance.
+    windows = texts.mapInArrow(_windows(min_words, again), "hash long, chunk int, holder long")
+    first = windows.groupBy("hash", "chunk").agg(F.min("holder").alias("__holder"))
     held = first.groupBy("__holder").agg(F.collect_list("hash").alias("__held"))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", __changed boolean"
@@ -60,45 +73,104 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     return cut.select(docs.columns)
 
 
-def _compare(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of n words inside one document: first word, hash, anchor, and the word at which the anchor begins."""
-    hashes = rolling(words.hashes, n)
-    at = np.flatnonzero(words.doc[: len(hashes)] == words.doc[n - 1 :][: len(hashes)])
-    if not len(at):
-        return at, hashes[:0], hashes[:0], at
-    gram = min(GRAM, n)
-    grams = rolling(words.hashes, gram)
-    place = np.lib.stride_tricks.sliding_window_view(grams, n - gram + 1).argmin(axis=1)[at] + at
-    return at, hashes[at], grams[place], place
+def _filter(chunks: DataFrame) -> np.ndarray:
+    bits = min(MOST_BITS, max(16, ceil(log2(1 + BITS_PER_CHUNK * chunks.count()))))
+    return bit_filter(chunks, "chunk", bits)
+
+
+@dataclass
+class Chunks:
+    """Chunks of a slice in order: hash, first word and word after the last.  ``inside[i]`` is the first chunk that any window beginning at word i has inside."""
+
+    hashes: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    inside: np.ndarray
+
+
+def _smallest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places that hold the smallest of some n consecutive values, the last of equal ones, and which of them it is for each n values."""
+    size = max(0, len(values) - n + 1)
+    place, least = np.arange(size), values[:size]
+    for k in range(1, n):
+        after = values[k : k + size]
+        lower = after <= least
+        least = np.where(lower, after, least)
+        place[lower] = np.flatnonzero(lower) + k
+    new = np.ones(size, bool)
+    new[1:] = place[1:] != place[:-1]
+    return place[new], np.cumsum(new) - 1
+
+
+def _find_chunks(part: Slice, words: Words, n: int) -> Chunks:
+    """The chunks of all lines; those that reach into the next document occur in no window."""
+    weight = np.where(_SENTENCE_END[part.data[words.end - 1]], np.uint64(0), words.hashes)
+    last, line = _smallest(weight, n // LINES_IN_WINDOW)
+    lines = run_hashes(words.hashes, last[:-1] + 1, last[1:] + 1)
+    border, chunk = _smallest(rolling(lines, GROUP), NEAR)
+    # A chunk reaches to the end of the lines that begin the next one, so it has several.
+    begin, end = border[:-1], border[1:] + GROUP
+    windows = max(0, len(words.hashes) - n + 1)
+    return Chunks(run_hashes(lines, begin, end), last[begin] + 1, last[end] + 1, chunk[line[:windows]])
+
+
+def _read(batch: pa.RecordBatch, n: int) -> Iterator[tuple[Slice, Words, Chunks]]:
+    for part in slices(batch.column("text")):
+        words = find_words(part, NOT_SPACE, lower=False)
+        if len(words.hashes) >= n:
+            yield part, words, _find_chunks(part, words, n)
 
 
-def _anchors(n: int):
-    """Each anchor, with the number of places where it stands."""
+def _chunk_counts(n: int):
+    """Each chunk, with the number of places where it stands."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
-                _, _, anchors, place = _compare(find_words(part, NOT_SPACE, lower=False), n)
-                new = np.ones(len(place), bool)
-                new[1:] = place[1:] != place[:-1]
-                value, count = np.unique(anchors[new].view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["anchor", "n"])
+            for _, words, chunks in _read(batch, n):
+                whole = words.doc[chunks.start] == words.doc[chunks.end - 1]
+                value, count = np.unique(chunks.hashes[whole].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["chunk", "n"])
 
     return find
 
 
+def _chunk_texts(n: int, again: np.ndarray):
+    """The words of the chunks that pass the filter, each followed by one space."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, words, chunks in _read(batch, n):
+                keep = passes(again, chunks.hashes) & (words.doc[chunks.start] == words.doc[chunks.end - 1])
+                length = np.concatenate([[0], np.cumsum(words.end - words.start + 1)])
+                text = np.full(length[-1], 0x20, np.uint8)
+                inside = np.ones(length[-1], bool)
+                inside[length[1:] - 1] = False
+                text[inside] = part.data[NOT_SPACE[part.data]]
+                text = text.tobytes()
+                spans = zip(length[chunks.start[keep]].tolist(), length[chunks.end[keep]].tolist(), strict=True)
+                columns = [pa.array(chunks.hashes[keep].view(np.int64)), pa.array([text[a:b] for a, b in spans], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.ones(len(columns[0]), np.int64))], ["chunk", "words", "n"])
+
+    return find
+
+
+def _repeatable(words: Words, chunks: Chunks, n: int, again: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows inside one document whose chunk passes the filter: first word, hash and chunk."""
+    own = words.doc[: len(chunks.inside)] == words.doc[n - 1 :]
+    at = np.flatnonzero(own & passes(again, chunks.hashes)[chunks.inside])
+    return at, run_hashes(words.hashes, at, at + n), chunks.hashes[chunks.inside[at]]
+
+
 def _windows(n: int, again: np.ndarray):
-    """The windows whose anchor passes the filter."""
+    """The windows that can occur again, with the documents that hold them."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text")):
-                words = find_words(part, NOT_SPACE, lower=False)
-                at, hashes, anchors, _ = _compare(words, n)
-                keep = passes(again, anchors)
-                holder = batch.column("holder").take(pa.array(part.first + words.doc[at[keep]]))
-                check = anchors[keep].astype(np.uint32).view(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[keep].view(np.int64)), pa.array(check), holder], ["hash", "anchor", "holder"])
+            for part, words, chunks in _read(batch, n):
+                at, hashes, chunk = _repeatable(words, chunks, n, again)
+                holder = batch.column("holder").take(pa.array(part.first + words.doc[at]))
+                check = chunk.astype(np.uint32).view(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(check), holder], ["hash", "chunk", "holder"])
 
     return find
 
@@ -111,11 +183,9 @@ def _cut(n: int, again: np.ndarray):
             column = batch.schema.get_field_index("text")
             held = batch.column("__held")
             changed, empty, texts = np.zeros(len(batch), bool), np.zeros(len(batch), bool), []
-            for part in slices(batch.column("text")):
-                words = find_words(part, NOT_SPACE, lower=False)
-                at, hashes, anchors, _ = _compare(words, n)
-                keep = passes(again, anchors)
-                at, hashes = at[keep], hashes[keep].view(np.int64)
+            for part, words, chunks in _read(batch, n):
+                at, hashes, _ = _repeatable(words, chunks, n, again)
+                hashes = hashes.view(np.int64)
                 repeated = np.ones(len(at), bool)
                 bounds = np.searchsorted(words.doc[at], np.arange(len(part) + 1))
                 for d in np.flatnonzero(np.diff(bounds)):

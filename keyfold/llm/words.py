@@ -122,12 +122,17 @@ def find_words(part: Slice, is_word: np.ndarray, lower: bool = True) -> Words:
     return Words(hashes, doc, start, end, np.bincount(doc, minlength=len(part)))
 
 
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the values from each start up to each end; equal runs have equal hashes anywhere."""
+    power, inverse = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
     """64-bit hashes of the bytes from each start up to each end; equal bytes give equal hashes anywhere."""
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_values(lower)[data] * power[: len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    return run_hashes(_byte_values(lower)[data], start, end)
 
 
 def rolling(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 
@@ -109,6 +110,57 @@ def test_passages_inside_paragraphs_go_whole(make_docs, prose):
     assert {r.doc_id: r.text for r in remove_repeated_passages(make_docs(rows)).collect()} == expected
 
 
+def without_repeats(rows: list[tuple[int, str]]) -> dict[int, list[str]]:
+    """The words that stay, by comparing every 30 words with those of all texts before them."""
+    seen, left = set(), {}
+    for i, text in sorted(rows):
+        words = [(w, k, line) for line, part in enumerate(text.split("\n")) for k, w in enumerate(part.split())]
+        repeated = [False] * len(words)
+        for k in range(len(words) - 29):
+            window = tuple(w for w, _, _ in words[k : k + 30])
+            if window in seen:
+                repeated[k : k + 30] = [True] * 30
+            seen.add(window)
+        left[i], k = [], 0
+        while k < len(words):
+            end = k
+            while end < len(words) and repeated[end]:
+                end += 1
+            borders = any(words[j][1] == 0 or words[j - 1][0][-1] in ".!?" for j in range(k + 1, end))
+            if end == k or not (end - k >= 50 or borders):
+                end = max(end, k + 1)
+                left[i] += [w for w, _, _ in words[k:end]]
+            k = end
+    return left
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeated_passages_match_all_windows(make_docs, seed):
+    random = Random(seed)
+    words = [f"w{k}" for k in range(60)] + [f"end{k}." for k in range(seed * 5)]
+
+    def some(n: int) -> str:
+        return "".join(random.choice(words) + random.choice("      \n") for _ in range(n))
+
+    passages = [some(n) for n in (29, 30, 31, 35, 49, 50, 51, 80, 200)]
+    rows = [(k, some(random.randrange(20)) + "".join(random.choice(passages) + some(random.randrange(12)) for _ in range(random.randrange(4)))) for k in range(60)]
+    found = {r.doc_id: r.text.split() for r in remove_repeated_passages(make_docs(rows)).collect()}
+    expected = without_repeats(rows)
+    assert found == {i: expected[i] for i, text in rows if expected[i] or not text.split()}
+
+
+def test_passages_of_documents_without_id(make_docs, prose):
+    passage = prose(900, 60)
+    rows = [(None, f"{passage} one"), (None, f"{passage} two"), (None, f"{passage} two"), (5, prose(901, 40))]
+    left = Counter(r.text for r in remove_repeated_passages(make_docs(rows)).collect())
+    assert left in (
+        Counter([rows[0][1], "two", "two", rows[3][1]]),
+        Counter(["one", rows[1][1], rows[1][1], rows[3][1]]),
+    )
+    with pytest.raises(ValueError):
+        remove_repeated_passages(make_docs(rows), min_words=5)
+
+
 def test_contamination_matches_word_windows(spark, make_docs, odd_rows, prose):
     items = [(1, prose(400, 25)), (2, prose(401, 12)), (3, "only four short words"), (4, None), (5, ""), (2, prose(401, 12))]
     cut = " ".join(prose(400, 25).split()[3:14])
