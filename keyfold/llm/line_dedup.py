@@ -54,11 +54,9 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
         raise ValueError(f"min_words must be at least {LINES_IN_WINDOW}, not {min_words}")
     own = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(_NO_ID))
     texts = docs.select(own.alias("holder"), "text")
-    counts = texts.select("text").mapInArrow(_chunk_counts(min_words), "chunk long, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
-    again = _filter(stored(counts.where("n > 1").select("chunk")))
-    same = texts.select("text").mapInArrow(_chunk_texts(min_words, again), "chunk long, words binary, n long")
-    same = same.groupBy("chunk", "words").agg(F.sum("n").alias("n")).groupBy("chunk").agg(F.count("*").alias("texts"), F.sum("n").alias("n"))
-    again = _filter(stored(same.where("texts = 1 and n > 1").select("chunk")))
+    chunks = texts.select("text").mapInArrow(_chunks(min_words), "chunk long, words binary").groupBy("chunk", "words").count()
+    chunks = stored(chunks.where("count > 1").select("chunk"))
+    again = bit_filter(chunks, "chunk", min(MOST_BITS, max(16, ceil(log2(1 + BITS_PER_CHUNK * chunks.count())))))
 
     # The chunk's lower half tells windows apart whose hashes are equal by chance.
     windows = texts.mapInArrow(_windows(min_words, again), "hash long, chunk int, holder long")
@@ -73,31 +71,34 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     return cut.select(docs.columns)
 
 
-def _filter(chunks: DataFrame) -> np.ndarray:
-    bits = min(MOST_BITS, max(16, ceil(log2(1 + BITS_PER_CHUNK * chunks.count()))))
-    return bit_filter(chunks, "chunk", bits)
-
-
 @dataclass
 class Chunks:
-    """Chunks of a slice in order: hash, first word and word after the last.  ``inside[i]`` is the first chunk that any window beginning at word i has inside."""
+    """Chunks of a slice in order: hash, first word and word after the last.
+
+    ``next`` is the word at which a chunk after them would begin.  ``inside[i]`` is the first chunk
+    that every copy of the window beginning at word i has inside.
+    """
 
     hashes: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    next: int
     inside: np.ndarray
 
 
 def _smallest(values: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places that hold the smallest of some n consecutive values, the last of equal ones, and which of them it is for each n values."""
-    size = max(0, len(values) - n + 1)
-    place, least = np.arange(size), values[:size]
+    """The places that hold the smallest of some n consecutive hashes, the last of equal ones, and which of them it is for each n hashes.
+
+    Only the upper halves of the hashes count; the place takes the lower half.
+    """
+    if len(values) < n:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low = np.uint64(0xFFFFFFFF)
+    least = (values & ~low) | (low - np.arange(len(values), dtype=np.uint64))
     for k in range(1, n):
-        after = values[k : k + size]
-        lower = after <= least
-        least = np.where(lower, after, least)
-        place[lower] = np.flatnonzero(lower) + k
-    new = np.ones(size, bool)
+        least[: len(values) - k] = np.minimum(least[: len(values) - k], least[1 : len(values) - k + 1])
+    place = (low - (least[: len(values) - n + 1] & low)).astype(np.int64)
+    new = np.ones(len(place), bool)
     new[1:] = place[1:] != place[:-1]
     return place[new], np.cumsum(new) - 1
 
@@ -111,7 +112,7 @@ def _find_chunks(part: Slice, words: Words, n: int) -> Chunks:
     # A chunk reaches to the end of the lines that begin the next one, so it has several.
     begin, end = border[:-1], border[1:] + GROUP
     windows = max(0, len(words.hashes) - n + 1)
-    return Chunks(run_hashes(lines, begin, end), last[begin] + 1, last[end] + 1, chunk[line[:windows]])
+    return Chunks(run_hashes(lines, begin, end), last[begin] + 1, last[end] + 1, last[border[-1]] + 1, chunk[line[:windows]])
 
 
 def _read(batch: pa.RecordBatch, n: int) -> Iterator[tuple[Slice, Words, Chunks]]:
@@ -121,35 +122,24 @@ def _read(batch: pa.RecordBatch, n: int) -> Iterator[tuple[Slice, Words, Chunks]
             yield part, words, _find_chunks(part, words, n)
 
 
-def _chunk_counts(n: int):
-    """Each chunk, with the number of places where it stands."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, words, chunks in _read(batch, n):
-                whole = words.doc[chunks.start] == words.doc[chunks.end - 1]
-                value, count = np.unique(chunks.hashes[whole].view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(value), pa.array(count)], ["chunk", "n"])
-
-    return find
-
-
-def _chunk_texts(n: int, again: np.ndarray):
-    """The words of the chunks that pass the filter, each followed by one space."""
+def _chunks(n: int):
+    """Each chunk with its own words, up to where the next one begins; a space follows each word, so white space makes no difference."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, words, chunks in _read(batch, n):
-                keep = passes(again, chunks.hashes) & (words.doc[chunks.start] == words.doc[chunks.end - 1])
-                length = np.concatenate([[0], np.cumsum(words.end - words.start + 1)])
-                text = np.full(length[-1], 0x20, np.uint8)
-                inside = np.ones(length[-1], bool)
-                inside[length[1:] - 1] = False
+                if not len(chunks.start):
+                    continue
+                places = np.concatenate([[0], np.cumsum(words.end - words.start + 1)])
+                text = np.full(places[-1], 0x20, np.uint8)
+                inside = np.ones(len(text), bool)
+                inside[places[1:] - 1] = False
                 text[inside] = part.data[NOT_SPACE[part.data]]
-                text = text.tobytes()
-                spans = zip(length[chunks.start[keep]].tolist(), length[chunks.end[keep]].tolist(), strict=True)
-                columns = [pa.array(chunks.hashes[keep].view(np.int64)), pa.array([text[a:b] for a, b in spans], pa.binary())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.ones(len(columns[0]), np.int64))], ["chunk", "words", "n"])
+                # Chunks follow each other without a gap.
+                bounds = places[np.append(chunks.start, chunks.next)].astype(np.int32)
+                own = pa.Array.from_buffers(pa.binary(), len(chunks.start), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+                found = pa.RecordBatch.from_arrays([pa.array(chunks.hashes.view(np.int64)), own], ["chunk", "words"])
+                yield found.filter(pa.array(words.doc[chunks.start] == words.doc[chunks.end - 1]))
 
     return find
 
