@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from keyfold.llm.tables import bit_filter, passes, stored
-from keyfold.llm.words import NOT_SPACE, Slice, Words, find_words, rolling, run_hashes, slices, word_bytes
+from keyfold.llm.words import NOT_SPACE, Slice, Words, find_words, mix, rolling, run_hashes, slices, word_bytes
 
 #: Lines under a rolling hash, and neighbouring rolling hashes of which the smallest begins a chunk.
 GROUP, NEAR = 2, 2
@@ -165,6 +165,19 @@ def _windows(n: int, again: np.ndarray):
     return find
 
 
+def _first_here(doc: np.ndarray, hashes: np.ndarray, held: pa.ListArray) -> np.ndarray:
+    """Which windows stand for the first time in a document that holds them; ``held`` lists the hashes that each document holds."""
+    order = np.lexsort((hashes, doc))
+    first = np.ones(len(order), bool)
+    first[1:] = (np.diff(hashes[order]) != 0) | (np.diff(doc[order]) != 0)
+    order = order[first]
+    holder = np.repeat(np.arange(len(held)), pc.list_value_length(held).fill_null(0).to_numpy(zero_copy_only=False))
+    known = mix(holder) ^ held.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    out = np.zeros(len(doc), bool)
+    out[order] = np.isin(mix(doc[order]) ^ hashes[order], known)
+    return out
+
+
 def _cut(n: int, again: np.ndarray):
     """Takes out of each text the passages whose windows it does not hold first; ``__held`` lists those that it does."""
 
@@ -175,14 +188,9 @@ def _cut(n: int, again: np.ndarray):
             changed, empty, texts = np.zeros(len(batch), bool), np.zeros(len(batch), bool), []
             for part, words, chunks in _read(batch, n):
                 at, hashes, _ = _repeatable(words, chunks, n, again)
-                hashes = hashes.view(np.int64)
-                repeated = np.ones(len(at), bool)
-                bounds = np.searchsorted(words.doc[at], np.arange(len(part) + 1))
-                for d in np.flatnonzero(np.diff(bounds)):
-                    own = held[part.first + int(d)]
-                    if own.is_valid:
-                        value, first = np.unique(hashes[bounds[d] : bounds[d + 1]], return_index=True)
-                        repeated[bounds[d] + first[np.isin(value, own.values.to_numpy())]] = False
+                repeated = ~_first_here(words.doc[at], hashes, held.slice(part.first, len(part)))
+                if not repeated.any():
+                    continue
                 gone, start, end = _passages(part, words, at[repeated], n)
                 edges = np.zeros(len(part.data) + 1, np.int32)
                 np.add.at(edges, start, 1)
