@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators.exported_state import COLUMNS, tables_from_incremental_exports
 from keyfold.plans import export_jobs, operator_jobs
-from keyfold.sources import exports
+from keyfold.sources import catalog, exports
 from keyfold.streaming import jobs
 from oracle import canon
 
@@ -72,3 +72,12 @@ def test_other_sessions_read_the_refreshed_change_table(spark, sf0001, scratch_d
     jobs.refresh_on_incremental_export(spark, sf0001, work_dir=f"{scratch_dir}/work", table="changes_for_test")
     stored = spark.read.parquet(f"{scratch_dir}/work/changes").count()
     assert spark.newSession().table("changes_for_test").count() == stored > 0
+
+
+def test_stored_folders_are_not_listed_again_for_each_view(spark, scratch_dir):
+    rows = spark.range(40).select("id", F.lit("Item").alias("table_name"), F.format_string("many-%s", "id").alias("bucket"))
+    spark.sparkContext.setJobGroup("publish", "")
+    names = catalog.publish_tables(rows, scratch_dir, "listed_once", {"Item": ["id"]})
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(names) == 40 and spark.table("item__many_7_listed_once").collect() == [(7,)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("publish")) < 15
