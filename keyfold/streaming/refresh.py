@@ -49,6 +49,8 @@ REPORT_COLUMNS = [
     "items",
     "total_items",
 ]
+#: Report rows, so at most as many folders, that one task writes as JSON.
+FOLDERS_PER_TASK = 200
 _NULLS = {
     "order_date": "date",
     "total": "decimal(31,2)",
@@ -167,7 +169,9 @@ def _write_reports(out: DataFrame, root: str, batch_id: int) -> None:
     """
     out.write.mode("overwrite").parquet(f"{root}/reports/batch={batch_id}")
     rendered = report_json(out.select(*REPORT_COLUMNS), keep=["bucket", "export_id"])
-    write_json_lines(rendered.hint("rebalance", "bucket", "export_id"), f"{root}/reports_json", ["bucket", "export_id"])
+    # The rows are small but each export has its own folder: tasks are dealt exports, not bytes.
+    tasks = -(-out.count() // FOLDERS_PER_TASK) or 1
+    write_json_lines(rendered.repartition(tasks, "bucket", "export_id"), f"{root}/reports_json", ["bucket", "export_id"])
 
 
 def latest_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import reports
 from keyfold.sources import exports
-from keyfold.streaming import jobs
+from keyfold.streaming import jobs, refresh
 
 
 def test_full_refresh_reports_each_export_for_its_day(spark, sf0001, scratch_dir):
@@ -103,3 +103,10 @@ def test_streams_read_folders_on_any_file_system(spark, sf0001, scratch_dir):
     expected = sorted(map(repr, jobs.stream_change_counts(spark, sf0001).collect()))
     for folder in (f"{scratch_dir}/folder", f"file://{scratch_dir}/folder"):
         assert sorted(map(repr, jobs.stream_change_counts(spark, folder).collect())) == expected
+
+
+def test_several_tasks_write_the_reports_of_many_exports(spark, scratch_dir):
+    markers = spark.range(700).select(F.lit("b").alias("bucket"), F.col("id").cast("string").alias("export_id"), F.lit("Item").alias("table_name"))
+    refresh._write_reports(refresh._report_rows(markers, "item_count", None, []), scratch_dir, 0)
+    written = spark.read.text(f"{scratch_dir}/reports_json").select("export_id", F.col("_metadata.file_name").substr(1, 10).alias("task"))
+    assert written.select("export_id").distinct().count() == 700 and written.select("task").distinct().count() == 4
