@@ -18,9 +18,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.window import Window
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -35,6 +33,10 @@ STEPS = WIDTH - REACH + 1
 _CLASSES = 24
 #: Candidates judged at once; their answers fit in a processor's cache.
 JUDGED = 256
+#: Tables that the examples are dealt to: one sets the threshold, the others train the network one after the other.
+PARTS = 5
+#: Examples that a task learns from at once.
+CHUNK = 8192
 
 
 @dataclass
@@ -71,82 +73,135 @@ def _overlaps(known: list[tuple[int, int, str]]):
     return overlaps
 
 
-def labelled_candidates(docs: DataFrame, sample: int = 10_000) -> DataFrame:
-    """Examples for ``fit_secrets``: each candidate with its surroundings, and 1 if a fixed rule finds it, else 0.
+def labelled_candidates(docs: DataFrame) -> list[DataFrame]:
+    """Examples for ``fit_secrets``: every candidate with its surroundings, and 1 if a fixed rule finds it, else 0.
 
-    Equal examples count once.  Of each label at most ``sample`` are returned, those with the
-    smallest hashes; each task passes on no more than that either.
+    Equal texts count once.  The examples come in PARTS tables, dealt by the texts' hashes, so that equal
+    texts never stand in two of them.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best: tuple[dict, dict] = {}, {}
-        limits = [1 << 64, 1 << 64]
         for batch in batches:
+            views, secrets = [], []
             for text in map(_text, batch.column("text")):
                 covered = _overlaps(rule_findings(text))
                 for m in CANDIDATE.finditer(text):
-                    view = _view(text, *m.span())
-                    order, secret = xxhash.xxh3_64_intdigest(view), covered(*m.span())
-                    if order < limits[secret]:
-                        best[secret][view] = order
-                        if len(best[secret]) >= 2 * sample:
-                            kept = sorted(best[secret].items(), key=lambda x: x[1])[:sample]
-                            best[secret].clear()
-                            best[secret].update(kept)
-                            limits[secret] = kept[-1][1]
-        for secret, views in enumerate(best):
-            order = pa.array([h - (1 << 63) for h in views.values()], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(views, pa.string()), pa.array([secret] * len(views), pa.int32()), order], ["view", "secret", "order"])
-
-    found = docs.select("text").mapInArrow(find, "view string, secret int, order long").groupBy("view", "order").agg(F.max("secret").alias("secret"))
-    # First within parts of each label, so that no task sorts what all others pass on.
-    for group in (["secret", F.pmod("order", F.lit(16))], ["secret"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("order", "view"))
-        found = found.withColumn("place", place).where(F.col("place") <= sample).drop("place")
-    return found.select("view", "secret")
-
-
-def fit_secrets(examples: DataFrame, recall: float = 0.95, epochs: int = 8, rate: float = 0.05) -> SecretModel:
-    """Train the network on labelled examples (view, secret), a bounded table, calibrate it and set its threshold.
-
-    A fifth of the examples is kept out of training.  On them the network's answer is turned into the
-    chance of a secret.  The threshold finds ``recall`` of
-    the secrets among them, and lies halfway from there to the next example that is none.  Without examples of
-    both labels nothing is ever found.
+                    views.append(_view(text, *m.span()))
+                    secrets.append(int(covered(*m.span())))
+                    if len(views) == CHUNK:
+                        yield _examples(views, secrets)
+                        views, secrets = [], []
+            yield _examples(views, secrets)
+
+    order = F.xxhash64("text")
+    texts = docs.select("text").where(F.col("text").isNotNull())
+    parts = [texts.where(F.pmod(order, F.lit(PARTS)) == k).distinct().sortWithinPartitions(order, "text") for k in range(PARTS)]
+    return [part.mapInArrow(find, "view string, secret int") for part in parts]
+
+
+def fit_secrets(examples: list[DataFrame], recall: float = 0.95, rate: float = 0.5) -> SecretModel:
+    """Train the network on all labelled examples (view, secret), calibrate it and set its threshold.
+
+    The first table is kept out of training.  With each other one, all tasks go on from the same network, each with
+    its own examples, and the mean of their networks is the next.  Then the network's answers to all examples of the
+    first table are turned into the chance of a secret.  The threshold finds ``recall`` of the secrets
+    among them, and lies halfway from there to the next example that is none.  Without examples of both labels nothing is ever found.
     """
-    table = examples.orderBy(F.xxhash64("view"), "view").toArrow()
-    views = table["view"].to_pylist()
-    labels = table["secret"].to_numpy().astype(np.float32)
     draw = np.random.default_rng(5)
     model = SecretModel(
         draw.normal(0, 0.3, (REACH, _CLASSES, FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32), draw.normal(0, 0.3, FILTERS + 1).astype(np.float32), np.inf
     )
-    held = np.arange(len(labels)) % 5 == 0
-    train = np.flatnonzero(~held)
-    secrets = labels[train].mean() if len(train) else 0
-    if not 0 < secrets < 1 or not labels[held].any():
+    checked, *parts = examples
+    for part in parts:
+        model = _trained(model, part, rate)
+    answers = _answer_counts(model, checked)
+    answer, secrets, others = (answers[c].to_numpy().astype(float) for c in ("answer", "secrets", "others"))
+    if not secrets.any() or not others.any():
         return model
+    model.scale, model.shift = _calibrate(answer, secrets, others)
+    found = np.cumsum(secrets[::-1])[::-1]  # secrets with this answer or a higher one
+    highest = answer[np.flatnonzero(found >= recall * found[0])[-1]]
+    other = answer[(others > 0) & (answer < highest)].max(initial=highest - 20)
+    model.threshold = float(_sigmoid(model.scale * (highest + other) / 2 + model.shift))
+    return model
+
+
+def _examples(views: list[str], secrets: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(views, pa.string()), pa.array(secrets, pa.int32())], ["view", "secret"])
+
+
+def _trained(model: SecretModel, examples: DataFrame, rate: float) -> SecretModel:
+    """The mean of the networks that the tasks make of this one, each by its examples."""
+    sizes = np.cumsum([model.kernel.size, model.bias.size])
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = SecretModel(model.kernel.copy(), model.bias.copy(), model.layer.copy(), np.inf)
+        draw, count, known, views, labels = np.random.default_rng(6), 0, [], [], []
+
+        def step(times: int) -> None:
+            # Secrets are rare: earlier ones come again beside the new examples.
+            new = [view for view, secret in zip(views, labels, strict=True) if secret]
+            known[:] = (known + new)[-CHUNK:]
+            again = max(0, len(views) // 8 - len(new)) if known else 0
+            chosen = [known[k] for k in draw.integers(0, len(known), again)] if again else []
+            _descend(own, views + chosen, np.array(labels + [1] * again, np.float32), times, rate, draw)
+            views.clear()
+            labels.clear()
+
+        for batch in batches:
+            views += batch.column("view").to_pylist()
+            labels += batch.column("secret").to_pylist()
+            if len(views) >= CHUNK:
+                count += len(views)
+                step(1)
+        if views:
+            times = 1 if count else -(-CHUNK // len(views))  # few examples are read several times
+            count += len(views)
+            step(times)
+        if count:
+            numbers = np.concatenate([own.kernel.ravel(), own.bias, own.layer]).astype(float)
+            # Whole numbers have the same sum in any order of the tasks.
+            sums = [np.arange(len(numbers)), np.rint(numbers * (1 << 20)).astype(np.int64) * count, np.full(len(numbers), count)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in sums], ["place", "total", "count"])
+
+    found = examples.mapInArrow(learn, "place long, total long, count long").groupBy("place").agg(F.sum("total").alias("total"), F.sum("count").alias("count"))
+    table = found.orderBy("place").toArrow()
+    if not table.num_rows:
+        return model
+    mean = (table["total"].to_numpy() / table["count"].to_numpy() / (1 << 20)).astype(np.float32)
+    kernel, bias, layer = np.split(mean, sizes)
+    return SecretModel(kernel.reshape(model.kernel.shape), bias, layer, np.inf)
+
+
+def _descend(model: SecretModel, views: list[str], labels: np.ndarray, times: int, rate: float, draw: np.random.Generator) -> None:
+    """Change the network by gradient steps over these examples; both labels weigh the same."""
+    secrets = min(max(float(labels.mean()), 0.01), 0.99)
     weight = np.where(labels > 0, 0.5 / secrets, 0.5 / (1 - secrets)).astype(np.float32)
-    for _ in range(epochs):
-        for rows in np.array_split(draw.permutation(train), -(-len(train) // 32)):
+    for _ in range(times):
+        for rows in np.array_split(draw.permutation(len(views)), -(-len(views) // 64)):
             pooled, seen = _answers(model, [views[row] for row in rows])
-            error = weight[rows] * (_chance(model, pooled) - labels[rows]) / len(rows)
+            error = (weight[rows] * (_chance(model, pooled) - labels[rows]) / len(rows)).astype(np.float32)
             back = error[:, None] * model.layer[:-1] * (pooled > 0)
-            model.layer[:-1] -= rate * 10 * error @ pooled
-            model.layer[-1] -= rate * 10 * error.sum()
-            model.bias -= rate * 10 * back.sum(axis=0)
+            model.layer[:-1] -= rate * error @ pooled
+            model.layer[-1] -= rate * error.sum()
+            model.bias -= rate * back.sum(axis=0)
             for k in range(REACH):  # only the character groups that gave the largest answers learn
-                np.subtract.at(model.kernel[k], (seen[k], np.arange(FILTERS)), rate * 10 * back)
-    checked = [view for view, own in zip(views, held, strict=True) if own]
-    answers = np.concatenate([_answers(model, checked[k : k + 2048])[0] for k in range(0, len(checked), 2048)])
-    model.scale, model.shift = _calibrate(_logit(model, answers), labels[held])
-    chance = _chance(model, answers)
-    secret = np.sort(chance[labels[held] > 0])
-    highest = secret[int((1 - recall) * len(secret))]
-    other = chance[(labels[held] == 0) & (chance < highest)].max(initial=1e-6)
-    odds = np.sqrt(highest / (1 - highest + 1e-9) * other / (1 - other))
-    model.threshold = float(min(highest, odds / (1 + odds)))
-    return model
+                np.subtract.at(model.kernel[k], (seen[k], np.arange(FILTERS)), rate * back)
+
+
+def _answer_counts(model: SecretModel, examples: DataFrame) -> pa.Table:
+    """How many secrets and other examples get each answer of the network, to 1/256, in ascending order."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = _group_answers(model)
+        for batch in batches:
+            views = batch.column("view").to_pylist()
+            logits = [_logit(model, _largest(tables, views[k : k + JUDGED])) for k in range(0, len(views), JUDGED)]
+            places = np.rint(np.concatenate([np.zeros(0), *logits]) * 256).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(places), batch.column("secret")], ["place", "secret"])
+
+    counts = examples.mapInArrow(answer, "place long, secret int").groupBy("place").agg(F.sum("secret").alias("secrets"), F.sum(1 - F.col("secret")).alias("others"))
+    return counts.orderBy("place").select((F.col("place") / 256).alias("answer"), "secrets", "others").toArrow()
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -261,15 +316,19 @@ def _logit(model: SecretModel, pooled: np.ndarray) -> np.ndarray:
 
 
 def _chance(model: SecretModel, pooled: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(model.scale * _logit(model, pooled) + model.shift, -30, 30)))
+    return _sigmoid(model.scale * _logit(model, pooled).astype(float) + model.shift)
+
+
+def _sigmoid(x: np.ndarray | float) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _calibrate(logit: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Scale and shift that turn answers into the chance of a secret (logistic regression by Newton steps)."""
-    x, weights = np.stack([logit, np.ones(len(logit))]).astype(float), np.array([1.0, 0.0])
+def _calibrate(answer: np.ndarray, secrets: np.ndarray, others: np.ndarray) -> tuple[float, float]:
+    """Scale and shift that turn answers into the chance of a secret (logistic regression by Newton steps over counted answers)."""
+    x, weights = np.stack([answer, np.ones(len(answer))]), np.array([1.0, 0.0])
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(weights @ x, -30, 30)))
-        slope = x @ (labels - chance) - 0.01 * (weights - [1, 0])
-        step = np.linalg.solve((x * (chance * (1 - chance))) @ x.T + 0.01 * np.eye(2), slope)
+        chance = _sigmoid(weights @ x)
+        slope = x @ (secrets - (secrets + others) * chance) - 0.01 * (weights - [1, 0])
+        step = np.linalg.solve((x * ((secrets + others) * chance * (1 - chance))) @ x.T + 0.01 * np.eye(2), slope)
         weights = weights + step / max(1.0, float(np.abs(step).max()))
     return float(max(weights[0], 1e-3)), float(weights[1])
