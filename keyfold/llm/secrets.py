@@ -25,14 +25,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 #: Strings of credential characters; the network judges each of them.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{8,}")
 #: Characters that the network reads at once, and those before and behind a candidate that it reads too.
 WIDTH, AROUND = 48, 16
 FILTERS, REACH = 24, 5
 STEPS = WIDTH - REACH + 1
 _CLASSES = 24
 #: Candidates judged at once; their answers fit in a processor's cache.
-JUDGED = 256
+JUDGED = 128
 #: Tables that the examples are dealt to: one sets the threshold, the others train the network one after the other.
 PARTS = 5
 #: Examples that a task learns from at once.
@@ -85,9 +85,9 @@ def labelled_candidates(docs: DataFrame) -> list[DataFrame]:
             views, secrets = [], []
             for text in map(_text, batch.column("text")):
                 covered = _overlaps(rule_findings(text))
-                for m in CANDIDATE.finditer(text):
-                    views.append(_view(text, *m.span()))
-                    secrets.append(int(covered(*m.span())))
+                for start, end, view in _candidates(text):
+                    views.append(view)
+                    secrets.append(int(covered(start, end)))
                     if len(views) == CHUNK:
                         yield _examples(views, secrets)
                         views, secrets = [], []
@@ -177,6 +177,7 @@ def _descend(model: SecretModel, views: list[str], labels: np.ndarray, times: in
     """Change the network by gradient steps over these examples; both labels weigh the same."""
     secrets = min(max(float(labels.mean()), 0.01), 0.99)
     weight = np.where(labels > 0, 0.5 / secrets, 0.5 / (1 - secrets)).astype(np.float32)
+    kernel = model.kernel.reshape(-1)
     for _ in range(times):
         for rows in np.array_split(draw.permutation(len(views)), -(-len(views) // 64)):
             pooled, seen = _answers(model, [views[row] for row in rows])
@@ -185,8 +186,9 @@ def _descend(model: SecretModel, views: list[str], labels: np.ndarray, times: in
             model.layer[:-1] -= rate * error @ pooled
             model.layer[-1] -= rate * error.sum()
             model.bias -= rate * back.sum(axis=0)
+            back = (rate * back).ravel()
             for k in range(REACH):  # only the character groups that gave the largest answers learn
-                np.subtract.at(model.kernel[k], (seen[k], np.arange(FILTERS)), rate * back)
+                np.subtract.at(kernel, ((k * _CLASSES + seen[k]) * FILTERS + np.arange(FILTERS)).ravel(), back)
 
 
 def _answer_counts(model: SecretModel, examples: DataFrame) -> pa.Table:
@@ -232,10 +234,10 @@ def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
                 known = rule_findings(text)
                 found.append(known)
                 covered = _overlaps(known)
-                for m in CANDIDATE.finditer(text):
-                    if not covered(*m.span()):
-                        views.append(_view(text, *m.span()))
-                        places.append((row, *m.span()))
+                for start, end, view in _candidates(text):
+                    if not covered(start, end):
+                        views.append(view)
+                        places.append((row, start, end))
                         if len(views) == JUDGED:
                             judge(views, places, found)
             judge(views, places, found)
@@ -250,9 +252,25 @@ def _text(cell: pa.Scalar) -> str:
     return cell.as_py() or ""
 
 
-def _view(text: str, start: int, end: int) -> str:
-    """A candidate with the characters around it, at least WIDTH of them."""
-    return (text[max(0, start - AROUND) : start].rjust(AROUND) + text[start : end + AROUND]).ljust(WIDTH)
+def _candidates(text: str) -> Iterator[tuple[int, int, str]]:
+    """Start and end of each candidate, and its view: the candidate with the characters around it, at least WIDTH of them."""
+    wider = " " * AROUND + text
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        yield start, end, wider[start : end + 2 * AROUND].ljust(WIDTH)
+
+
+@cache
+def _room() -> np.ndarray:
+    """Memory for two tables of answers that every step uses again: fresh memory costs more time than the answers."""
+    return np.empty((2, JUDGED * STEPS * FILTERS), np.float32)
+
+
+def _taken(table: np.ndarray, rows: np.ndarray, part: int) -> np.ndarray:
+    """These rows of a table; they last until the next call with this part of the room."""
+    size = rows.size * FILTERS
+    room = _room()[part, :size].reshape(*rows.shape, FILTERS) if size <= _room().shape[1] else None
+    return np.take(table, rows, axis=0, out=room, mode="clip")
 
 
 @cache
@@ -276,16 +294,21 @@ def _windows(views: list[str]) -> tuple[np.ndarray, np.ndarray]:
     first = np.cumsum(counts) - counts
     own = np.repeat(np.arange(len(views)), counts)
     place = np.minimum((np.arange(len(own)) - first[own]) * STEPS, sizes[own] - WIDTH) + (np.cumsum(sizes) - sizes)[own]
-    points = np.frombuffer("".join(views).encode("utf-32-le"), np.uint32)[place[:, None] + np.arange(WIDTH)]
-    return np.where(points < 128, _classes()[np.minimum(points, 127)], 1), first
+    points = np.frombuffer("".join(views).encode("utf-32-le"), np.uint32)
+    return _classes()[np.minimum(points, 127)][place[:, None] + np.arange(WIDTH)], first
 
 
 def _answers(model: SecretModel, views: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Each filter's largest answer over all of each view, and the character classes that gave it."""
     codes, first = _windows(views)
-    answers = sum(model.kernel[k][codes[:, k : k + STEPS]] for k in range(REACH)) + model.bias
-    at = answers.argmax(axis=1)
-    largest = np.take_along_axis(answers, at[:, None], axis=1)[:, 0]
+    steps = np.ascontiguousarray(codes.T)  # the same step of all windows lies together
+    answers = _taken(model.kernel[0], steps[:STEPS], 0)
+    for k in range(1, REACH):
+        answers += _taken(model.kernel[k], steps[k : k + STEPS], 1)
+    answers += model.bias
+    largest = answers.max(axis=0)
+    left = np.arange(STEPS, 0, -1, dtype=np.uint8)[:, None, None]
+    at = STEPS - ((answers == largest) * left).max(axis=0).astype(np.int64)  # the first step with this answer
     best = np.maximum.reduceat(largest, first, axis=0)
     counts = np.diff(np.append(first, len(codes)))
     order = np.arange(len(codes))[:, None]
@@ -304,11 +327,12 @@ def _group_answers(model: SecretModel) -> tuple[np.ndarray, np.ndarray]:
 def _largest(answers: tuple[np.ndarray, np.ndarray], views: list[str]) -> np.ndarray:
     """Each filter's largest answer over all of each view, as ``_answers`` gives it, from the tables of ``_group_answers``."""
     codes, first = _windows(views)
-    two = codes[:, :-1] * _CLASSES + codes[:, 1:]
-    three = two[:, :-1] * _CLASSES + codes[:, 2:]
-    found = np.take(answers[0], three[:, :STEPS], axis=0)
-    found += np.take(answers[1], two[:, 3:], axis=0)
-    return np.maximum(np.maximum.reduceat(found.max(axis=1), first, axis=0), 0)
+    steps = np.ascontiguousarray(codes.T)
+    two = steps[:-1] * _CLASSES + steps[1:]
+    three = two[:-1] * _CLASSES + steps[2:]
+    found = _taken(answers[0], three[:STEPS], 0)
+    found += _taken(answers[1], two[3:], 1)
+    return np.maximum(np.maximum.reduceat(found.max(axis=0), first, axis=0), 0)
 
 
 def _logit(model: SecretModel, pooled: np.ndarray) -> np.ndarray:
