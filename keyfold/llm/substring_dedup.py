@@ -1,11 +1,11 @@
 """Removal of long word sequences that an earlier document already holds.
 
 Every ``words`` consecutive words of a document are an edge of a de Bruijn graph: they lead from
-the node of their first words to that of their last ones.  Edges that stand in several documents
-are looked up with the place where they stand first, their source.  As long as the edges of a
-document lead to consecutive places of one source they form a path without a branch, and a join
-and a grouping compact it to two ends.  Then the words at the source's coordinates are
-read again and compared with the document's: hashes alone remove nothing.
+the node of their first words to that of their last ones.  An edge that stands in several documents
+has the place where it stands first as its source.  As long as the edges of a document lead to
+consecutive places of one source they form a path without a branch, and a grouping compacts it
+to two ends.  Then the words at the source's coordinates are read again and compared with the
+document's: hashes alone remove nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from keyfold.llm.tables import bit_filter, passes, stored, text_key
 from keyfold.llm.words import NOT_SPACE, Words, find_words, mix, slices
@@ -48,11 +48,10 @@ def remove_repeated_spans(docs: DataFrame, words: int = 50) -> DataFrame:
     bits = min(MOST_BITS, max(16, ceil(log2(1 + BITS_PER_ANCHOR * anchors.count()))))
     edges = own.mapInArrow(_edges(words, bit_filter(anchors, "anchor", bits)), "edge long, check int, doc long, key long, place int")
 
-    source = F.min(F.struct("doc", "key", "place")).alias("source")
-    sources = edges.groupBy("edge", "check").agg(source, F.max("doc").alias("last")).where("last > source.doc")
-    sources = stored(sources.select("edge", "check", "source"))
-    repeated = edges.join(sources, ["edge", "check"]).where("doc > source.doc")
-    paths = repeated.groupBy("doc", "key", F.col("source.doc").alias("from"), F.col("source.key").alias("from_key"), F.expr("source.place - place").alias("ahead"))
+    # Equal edges are brought together once, in the order of their documents: the first one is the source of the others.
+    equal = Window.partitionBy("edge", "check").orderBy("doc", "key", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    source = {"from": F.first("doc").over(equal), "from_key": F.first("key").over(equal), "ahead": F.first("place").over(equal) - F.col("place")}
+    paths = edges.withColumns(source).where(F.col("doc") > F.col("from")).groupBy("doc", "key", "from", "from_key", "ahead")
     paths = paths.agg(F.array_sort(F.collect_set("place")).alias("places"))
     ends = F.arrays_zip(
         F.expr("filter(places, (x, i) -> i = 0 or get(places, i - 1) < x - 1)").alias("first"),

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+from keyfold.llm import substring_dedup
 from keyfold.llm.fill_in_middle import move_middle, restored_text
 from keyfold.llm.periodic_runs import find_periodic_runs
 from keyfold.llm.queries import run_summary
@@ -68,6 +69,25 @@ def test_one_word_over_and_over_in_two_documents(make_docs):
     assert found == {1: (0, " ha ha"[-6:]), 2: (300_000, "end")}
 
 
+def test_edges_are_made_and_moved_once(spark, make_docs, prose, monkeypatch):
+    made, edges = spark.sparkContext.accumulator(0), substring_dedup._edges
+
+    def counted(*args):
+        find = edges(*args)
+
+        def count(batches):
+            for batch in find(batches):
+                made.add(batch.num_rows)
+                yield batch
+
+        return count
+
+    monkeypatch.setattr(substring_dedup, "_edges", counted)
+    docs = make_docs([(k, prose(960, 149)) for k in range(20)])
+    assert sum(r.n_removed for r in remove_repeated_spans(docs).collect()) == 19 * 149
+    assert made.value == 20 * 100
+
+
 def all_runs(words: list[str], least: int = 24) -> list[tuple[int, int, int]]:
     """Every period, tried from the first word to the last."""
     found: dict[tuple[int, int], int] = {}
